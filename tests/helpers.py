@@ -1,17 +1,26 @@
-"""Comparing results, and building small input folders."""
+"""Building small input folders, comparing results, and stopping jobs half way."""
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.session import session_settings
+from tillcast.sources.commits import Commit, CommitLog
+from tillcast.sources.csv_files import published_csv
 from tillcast.sources.tables import SCHEMAS, table_path
 
 
@@ -68,3 +77,35 @@ def _assert_same_column(name: str, actual: pa.Array, expected: pa.Array) -> None
         np.testing.assert_allclose(found, wanted, rtol=1e-10, atol=1e-10, equal_nan=False, err_msg=name)
     else:
         assert actual.equals(expected), f"{name} differs: {actual.diff(expected)[:500]}"
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped(after: int = 0, just_published: bool = False) -> Iterator[None]:
+    """Let ``after`` writes through, then stop the job right before the next becomes visible, or right after it."""
+    publish, calls = CommitLog.publish, itertools.count()
+
+    def publish_or_stop(log: CommitLog, commit: Commit) -> None:
+        stops = next(calls) >= after
+        if just_published or not stops:
+            publish(log, commit)
+        if stops:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(CommitLog, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; once the frame has been collected, the plan that adaptive execution ended with."""
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return frame._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+
+
+def published_rows(spark: SparkSession, path: Path) -> pd.DataFrame:
+    """The current edition of a published CSV, read without Spark."""
+    folder = Path(urlparse(published_csv(spark, str(path))).path)
+    return pd.concat([pd.read_csv(part, float_precision="round_trip") for part in sorted(folder.glob("*.csv"))])
