@@ -4,9 +4,16 @@ They are text rather than ``Column`` objects because a feature frame has hundred
 is built many times faster than the same tree assembled call by call from Python.
 """
 
+from collections.abc import Iterable
+
 from tillcast.functions.dates import DayRange
 
 
+def added(terms: Iterable[str]) -> str:
+    """The sum of several expressions."""
+    return f"({' + '.join(terms)})"
+
+
 def total(values: str, zero: str = "0D") -> str:
     """The sum of an array; ``zero`` fixes the result type."""
     return f"aggregate({values}, {zero}, (acc, x) -> acc + x)"
@@ -17,9 +24,9 @@ def decayed_total(values: str, decay: float) -> str:
     return f"aggregate({values}, 0D, (acc, x) -> acc * {decay}D + x)"
 
 
-def sample_deviation(values: str, mean: str, length: int) -> str:
-    """The sample standard deviation, taken around a known mean so that constant windows lose no precision."""
-    return f"sqrt(aggregate({values}, 0D, (acc, x) -> acc + pow(x - {mean}, 2)) / {length - 1})"
+def squared_distance(values: str, centre: str) -> str:
+    """The sum of the squared differences between an array's elements and a centre."""
+    return f"aggregate({values}, 0D, (acc, x) -> acc + pow(x - {centre}, 2))"
 
 
 def middle(ordered: str, length: int) -> str:
@@ -32,7 +39,7 @@ def middle(ordered: str, length: int) -> str:
 def marks(values: str) -> str:
     """An array as text, with 1 for each element that is not zero and 0 for the rest.
 
-    Searching and trimming text are single compiled calls, where their array equivalents each generate a loop.
+    Searching text is a single compiled call, where each array equivalent generates a loop of its own.
     """
     return f"array_join(transform({values}, x -> if(x > 0, '1', '0')), '')"
 
@@ -42,23 +49,23 @@ def marked_count(text: str) -> str:
     return f"octet_length(replace({text}, '0'))"
 
 
-def newest_mark_age(text: str, length: int) -> str:
-    """How far back the last set day lies, the final day having age 1; ``length`` if none is set."""
-    return f"least({length + 1} - octet_length(trim(TRAILING '0' FROM {text})), {length})"
+def newest_mark_age(text: str, limit: int) -> str:
+    """How far back the last set day lies, the final day having age 1; ``limit`` if none is set within that."""
+    return f"least(instr(concat(reverse({text}), '1'), '1'), {limit})"
 
 
-def oldest_mark_age(text: str) -> str:
+def oldest_mark_age(text: str, length: int) -> str:
     """How far back the first set day lies, the final day having age 1; 0 if none is set."""
-    return f"octet_length(trim(LEADING '0' FROM {text}))"
+    return f"{length + 1} - instr(concat({text}, '1'), '1')"
 
 
-def dense(entries: str, span: DayRange, zero: str) -> str:
-    """Lay ``(day, value)`` entries, sorted by day, out as one element for each day of ``span``.
+def dense(by_day: str, span: DayRange, zero: str) -> str:
+    """Lay a map from day to value out as one element for each day of ``span``, with ``zero`` for the missing days.
 
-    Every entry brings the run of zeros before it, so the work is linear; a lookup per day would be quadratic.
+    Zipping with the calendar is linear, where a lookup per day would be quadratic, and it keeps the calendar's days in
+    front. No element is null; ``array_compact`` tells Spark so, which lets it sort the values without boxing them.
     """
-    first, last = f"DATE '{span.first}'", f"DATE '{span.last}'"
-    gap = f"datediff(entry.day, greatest(date_add(get({entries}, i - 1).day, 1), {first}))"
-    run = f"array_append(array_repeat({zero}, {gap}), entry.value)"
-    runs = f"transform({entries}, (entry, i) -> if(entry.day >= {first} AND entry.day <= {last}, {run}, array()))"
-    return f"slice(concat(flatten({runs}), array_repeat({zero}, {len(span)})), 1, {len(span)})"
+    days = f"sequence(DATE '{span.first}', DATE '{span.last}')"
+    calendar = f"map_from_arrays({days}, array_repeat({zero}, {len(span)}))"
+    filled = f"map_zip_with({calendar}, {by_day}, (day, zero, value) -> coalesce(value, zero))"
+    return f"array_compact(slice(map_values({filled}), 1, {len(span)}))"

@@ -8,6 +8,9 @@ cutoffs and features never adds a shuffle, and Catalyst drops every feature that
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ DAILY_DECAY = 0.9
 
 LOOKBACK_DAYS = max(STAT_WINDOWS) + SHIFT_DAYS
 
+# The look-back cut at every age where a window, shifted or not, starts or ends.
+_PIECES = list(pairwise(sorted({shift + days for shift in (0, SHIFT_DAYS) for days in (0, *STAT_WINDOWS)})))
+
 
 def at_cutoffs(series: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """One row per series and cutoff.
@@ -85,7 +91,7 @@ def with_features(frame: DataFrame, *blocks: FeatureBlock) -> DataFrame:
 
 
 def _aliased(layers: Sequence[Mapping[str, str]]) -> list[str]:
-    return [f"{sql} AS {name}" for layer in layers for name, sql in layer.items()]
+    return [f"{sql} AS {name}" for name, sql in reduce(or_, layers).items()]
 
 
 def _trailing(past: str, days: int, skip: int = 0) -> str:
@@ -99,30 +105,40 @@ def _at_age(past: str, age: int) -> str:
 
 
 def _window_stats(name: str, skip: int, suffix: str) -> FeatureBlock:
-    windows, summaries, features = {}, {}, {}
+    """Lambda functions are the slow part, so they summarise each of the ``_PIECES`` once and windows combine those."""
+    slices, summaries, spreads, features = {}, {}, {}, {}
+    for start, end in _PIECES:
+        slices[f"_piece_{end}"] = _trailing("past_sales", end - start, start)
+        summaries[f"_mean_{end}"] = f"{arrays.total(f'_piece_{end}')} / {end - start}"
+        summaries[f"_decayed_{end}"] = arrays.decayed_total(f"_piece_{end}", DAILY_DECAY)
+        spreads[f"_spread_{end}"] = arrays.squared_distance(f"_piece_{end}", f"_mean_{end}")
     for days in STAT_WINDOWS:
-        values, ordered, mean = (f"_{part}_{days}{suffix}" for part in ("values", "ordered", "mean"))
-        windows[values] = _trailing("past_sales", days, skip)
-        summaries[ordered] = f"sort_array({values})"
-        summaries[mean] = f"{arrays.total(values)} / {days}"
+        pieces = [(start, end) for start, end in _PIECES if skip <= start < skip + days]
+        ordered, mean = f"_ordered_{days}{suffix}", f"_window_mean_{days}{suffix}"
+        summaries[ordered] = f"sort_array({_trailing('past_sales', days, skip)})"
+        spreads[mean] = arrays.added(f"{end - start} * _mean_{end}" for start, end in pieces) + f" / {days}"
+        spread = arrays.added(f"_spread_{end} + {end - start} * pow(_mean_{end} - {mean}, 2)" for start, end in pieces)
+        decayed = arrays.added(f"{DAILY_DECAY ** (start - skip)}D * _decayed_{end}" for start, end in pieces)
+        drift = f"{_at_age('past_sales', skip + 1)} - {_at_age('past_sales', skip + days)}"
         features |= {
             f"mean_{days}{suffix}": mean,
             f"median_{days}{suffix}": arrays.middle(ordered, days),
-            f"min_{days}{suffix}": f"array_min({values})",
-            f"max_{days}{suffix}": f"array_max({values})",
-            f"std_{days}{suffix}": arrays.sample_deviation(values, mean, days),
-            f"diff_{days}_mean{suffix}": f"({values}[{days - 1}] - {values}[0]) / {days - 1}",
-            f"mean_{days}_decay{suffix}": arrays.decayed_total(values, DAILY_DECAY),
+            f"min_{days}{suffix}": f"{ordered}[0]",
+            f"max_{days}{suffix}": f"{ordered}[{days - 1}]",
+            f"std_{days}{suffix}": f"sqrt({spread} / {days - 1})",
+            f"diff_{days}_mean{suffix}": f"({drift}) / {days - 1}",
+            f"mean_{days}_decay{suffix}": decayed,
         }
-    return FeatureBlock(name, features, (windows, summaries))
+    return FeatureBlock(name, features, (slices, summaries, spreads))
 
 
 def _occurrence(kind: str, window: str, text: str, days: int) -> dict[str, str]:
-    """How often, how recently and how early a day is marked in a window."""
+    """How often, how recently and how early a day is set among the last ``days`` of a ``marks`` text."""
+    recent = f"CAST(substring(CAST({text} AS binary), {-days}) AS string)"
     return {
-        f"has_{kind}_days_in_{window}": arrays.marked_count(text),
+        f"has_{kind}_days_in_{window}": arrays.marked_count(recent),
         f"last_has_{kind}_day_in_{window}": arrays.newest_mark_age(text, days),
-        f"first_has_{kind}_day_in_{window}": arrays.oldest_mark_age(text),
+        f"first_has_{kind}_day_in_{window}": arrays.oldest_mark_age(recent, days),
     }
 
 
@@ -130,8 +146,7 @@ def _presence() -> FeatureBlock:
     features = {}
     for days in PRESENCE_WINDOWS:
         for kind in ("sales", "promo"):
-            text = f"substring(past_{kind}_marks, {LOOKBACK_DAYS - days + 1})"
-            features |= _occurrence(kind, f"last_{days}", text, days)
+            features |= _occurrence(kind, f"last_{days}", f"past_{kind}_marks", days)
     return FeatureBlock("presence", features)
 
 
@@ -159,8 +174,8 @@ def _weekday() -> FeatureBlock:
     features = {}
     for weekday in range(7):
         for weeks in WEEKDAY_WEEKS:
-            days = ", ".join(_at_age("past_sales", 7 * week - weekday) for week in range(1, weeks + 1))
-            features[weekday_mean_name(weeks, weekday)] = arrays.total(f"array({days})") + f" / {weeks}"
+            total = arrays.added(_at_age("past_sales", 7 * week - weekday) for week in range(1, weeks + 1))
+            features[weekday_mean_name(weeks, weekday)] = f"{total} / {weeks}"
     return FeatureBlock("weekday", features)
 
 

@@ -1,9 +1,9 @@
 """Daily series of log-scale sales and promotions, one row per series.
 
-A series frame has its key columns and two sparse arrays, ``sales`` and ``promo``. Each lists ``(day, value)`` in date
-order for the days whose value is not zero. A series has at most one entry per calendar day of its period, so its row
-is bounded whatever the size or skew of the input. After the one shuffle that builds it, any number of windows and
-cutoffs can be read off it with no further data movement.
+A series frame has its key columns and two maps from day to value, ``sales`` and ``promo``, which leave out the zeros.
+A series has at most one entry per calendar day of its period, so its row is bounded whatever the size or skew of the
+input. After the one shuffle that builds it, any number of windows and cutoffs can be read off it with no further data
+movement.
 """
 
 from collections.abc import Sequence
@@ -58,9 +58,9 @@ def store_item_series(sales: DataFrame, period: DayRange, requests: DataFrame |
     return (
         rows.groupBy("item_nbr", "store_nbr")
         .agg(
-            _entries("log_sales").alias("sales"),
-            _entries("promo_flag").alias("promo"),
-            F.sort_array(F.collect_set(observed_day)).alias("observed"),
+            _by_day(F.col("log_sales")).alias("sales"),
+            _by_day(F.col("promo_flag")).alias("promo"),
+            F.collect_set(observed_day).alias("observed"),
             F.min(observed_day).alias("first_sale_date"),
             F.max(observed_day).alias("last_sale_date"),
         )
@@ -73,16 +73,16 @@ def roll_up(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Days are summed before they are packed again, so a group of any size shrinks on the map side.
     """
-    days = F.concat(
-        F.expr("transform(sales, e -> struct(e.day AS sale_date, e.value AS log_sales, 0 AS promo_flag))"),
-        F.expr("transform(promo, e -> struct(e.day AS sale_date, 0D AS log_sales, e.value AS promo_flag))"),
-    )
+    sales, promo = F.map_entries("sales"), F.map_entries("promo")
     return (
-        series.select(*keys, F.inline_outer(days))
-        .groupBy(*keys, "sale_date")
-        .agg(F.sum("log_sales").alias("log_sales"), F.sum("promo_flag").cast("int").alias("promo_flag"))
+        series.select(*keys, F.size("sales").alias("sold_days"), F.posexplode_outer(F.concat(sales, promo)))
+        .groupBy(*keys, F.col("col.key").alias("sale_date"), (F.col("pos") < F.col("sold_days")).alias("is_sale"))
+        .agg(F.sum("col.value").alias("total"))
         .groupBy(*keys)
-        .agg(_entries("log_sales").alias("sales"), _entries("promo_flag").alias("promo"))
+        .agg(
+            _by_day(F.when(F.col("is_sale"), F.col("total"))).alias("sales"),
+            _by_day(F.when(~F.col("is_sale"), F.col("total").cast("int"))).alias("promo"),
+        )
     )
 
 
@@ -118,9 +118,8 @@ def daily_rows(series: DataFrame, keys: Sequence[str], span: DayRange, **columns
 
 def gap_free_sales(series: DataFrame, span: DayRange) -> DataFrame:
     """One row per store, item and day with ``log_sales``, and ``observed`` to tell a reported zero from a gap."""
-    marked = series.withColumn("marks", F.expr("transform(observed, day -> struct(day AS day, true AS value))"))
-    observed = F.expr(arrays.dense("marks", span, "false"))
-    return daily_rows(marked, SERIES_KEYS, span, log_sales=dense_sales(span), observed=observed)
+    observed = F.expr(arrays.dense("map_from_arrays(observed, array_repeat(true, size(observed)))", span, "false"))
+    return daily_rows(series, SERIES_KEYS, span, log_sales=dense_sales(span), observed=observed)
 
 
 @dataclass(frozen=True)
@@ -162,12 +161,14 @@ def linear_trend(series: DataFrame, period: DayRange) -> DataFrame:
     centre = (days - 1) / 2
     day_spread = days * (days * days - 1) / 12
     moment = F.aggregate(
-        "sales", F.lit(0.0), lambda acc, e: acc + (F.datediff(e.day, F.lit(period.first)) - centre) * e.value
+        F.map_entries("sales"),
+        F.lit(0.0),
+        lambda acc, day: acc + (F.datediff(day.key, F.lit(period.first)) - centre) * day.value,
     )
     fitted = series.select(
         *SERIES_KEYS,
         (moment / day_spread if days > 1 else F.lit(0.0)).alias("slope"),
-        (F.expr(arrays.total("sales.value")) / days).alias("level"),
+        (F.expr(arrays.total("map_values(sales)")) / days).alias("level"),
     )
     return fitted.select(
         *SERIES_KEYS,
@@ -177,7 +178,9 @@ def linear_trend(series: DataFrame, period: DayRange) -> DataFrame:
     )
 
 
-def _entries(value: str) -> Column:
-    """Collect a group's non-zero days. A set drops repeated rows before the shuffle, however many there are."""
-    entry = F.struct(F.col("sale_date").alias("day"), F.col(value).alias("value"))
-    return F.sort_array(F.collect_set(F.when(F.col(value) > 0, entry)))
+def _by_day(value: Column) -> Column:
+    """Collect a group's non-zero days. A set drops repeated rows before the shuffle, however many there are.
+
+    Two different values for one day fail the job with a duplicate map key rather than letting one win at random.
+    """
+    return F.map_from_entries(F.collect_set(F.when(value > 0, F.struct("sale_date", value))))
