@@ -61,7 +61,7 @@ def test_net_sales_read_only_the_line_columns_they_need(spark, small_dir):
 
 
 def test_features_that_a_job_does_not_select_are_not_computed(spark, small_dir):
-    assert not re.search("SQRT|array_max", physical_plan(JOBS["training_frame_basic"](spark, small_dir)))
+    assert not re.search("SQRT|sort_array", physical_plan(JOBS["training_frame_basic"](spark, small_dir)))
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.streams import read_stream
 from tillcast.streaming import replays, replays_sql
 from tillcast.streaming.orders import order_labels_job
-from tillcast.streaming.runtime import BatchLog, latest_by
+from tillcast.streaming.runtime import BatchLog, combine_within_tasks, latest_by
 from tillcast.streaming.sales import feed_upsert_job, item_daily_job
 
 DAY = date(2017, 8, 1)
@@ -120,3 +120,9 @@ def test_a_batch_log_stays_short_and_right_as_it_is_folded(spark, tmp_path):
     assert sums.table.partitions() == latest.table.partitions() == {"3", "5", "6"}
     assert rows_of(sums.read()) == [(0, 9), (1, 5), (2, 7)]
     assert rows_of(latest.read()) == [(0, 6), (1, 4), (2, 5)]
+
+
+def test_each_task_passes_on_one_row_per_key(spark):
+    amount = F.when(F.col("id") % 2 == 0, F.lit(Decimal("0.01"))).cast("decimal(24,2)")
+    rows = spark.range(60_000, numPartitions=2).select(F.when(F.col("id") % 2 == 0, "hot").alias("key"), amount.alias("n"))
+    assert rows_of(combine_within_tasks(rows, ["key"])) == [(None, None)] * 2 + [("hot", Decimal("150.00"))] * 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.scales import sample_weight
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import with_position
+from tillcast.sources.workspace import materialize
 
 # Text attributes and the names of their codes.
 ITEM_CODES = {"item_family": "family_code"}
@@ -24,7 +25,7 @@ def encode_labels(items: DataFrame, stores: DataFrame) -> DataFrame:
 
 def with_attributes(rows: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the ``ATTRIBUTES`` of each row's item and store, null where unknown, and its sample ``weight``."""
-    codes = encode_labels(items, stores)
+    codes = materialize(encode_labels(items, stores), "label_codes")
     for table, key, names in ((items, "item_nbr", ITEM_CODES), (stores, "store_nbr", STORE_CODES)):
         for column, name in names.items():
             own_codes = codes.where(F.col("column_name") == column).select("label", "code").toDF(column, name)

@@ -20,7 +20,7 @@ from tillcast.operators.features import (
 )
 from tillcast.operators.joins import lookup
 from tillcast.operators.layout import FeatureLayout
-from tillcast.operators.schedules import TEST, Schedule
+from tillcast.operators.schedules import Schedule
 from tillcast.operators.series import (
     CLASS_STORE_KEYS,
     HORIZON_DAYS,
@@ -29,6 +29,7 @@ from tillcast.operators.series import (
     class_store_series,
     item_series,
 )
+from tillcast.sources.workspace import materialize
 
 ROW_KEYS = (*SERIES_KEYS, "cutoff", "split")
 
@@ -73,15 +74,16 @@ def basic_frame(series: DataFrame, items: DataFrame, schedule: Schedule) -> Data
 def multigrain_frame(series: DataFrame, items: DataFrame, stores: DataFrame, schedule: Schedule) -> DataFrame:
     """Each series' own features beside those of its item and of its class in its store, with attributes and targets.
 
-    ``series`` is read three times, so pass one that is cheap to read again.
+    The packed series, a small fraction of the sales in size, are stored once and feed all three grains.
     """
     cutoffs = schedule.cutoffs
-    kept = (*SERIES_KEYS, *ATTRIBUTES, "weight", "future_sales")
-    own = grain_features(with_attributes(series, items, stores), kept, cutoffs)
+    series = materialize(with_attributes(series.select(*SERIES_KEYS, "sales", "promo"), items, stores), "series")
+    own = grain_features(series, (*SERIES_KEYS, *ATTRIBUTES, "weight", "future_sales"), cutoffs)
     by_item = grain_features(item_series(series), ITEM_KEYS, cutoffs, ITEM_PREFIX)
-    by_class = grain_features(class_store_series(series, items), CLASS_STORE_KEYS, cutoffs, CLASS_STORE_PREFIX)
-    rows = lookup(own.withColumnRenamed("future_sales", "y"), by_item, [*ITEM_KEYS, "cutoff"])
-    rows = lookup(rows, by_class, [*CLASS_STORE_KEYS, "cutoff"])
+    by_class = grain_features(class_store_series(series), CLASS_STORE_KEYS, cutoffs, CLASS_STORE_PREFIX)
+    # Spark's size estimates see neither the cutoffs nor the array lengths, so it must not be left to broadcast these.
+    rows = lookup(own.withColumnRenamed("future_sales", "y"), by_item.hint("merge"), [*ITEM_KEYS, "cutoff"])
+    rows = lookup(rows, by_class.hint("merge"), [*CLASS_STORE_KEYS, "cutoff"])
     return schedule.select(rows).select(*ROW_KEYS, *_BLOCK_ARRAYS, *ATTRIBUTES, "y", "weight")
 
 

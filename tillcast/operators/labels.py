@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ORDER_LABEL_KEYS = ("order_id", "product_group", "product_line")
 LABEL_KEYS = ("doctor_id", "order_id", "date_invoiced", "product_group", "product_line")
 LABEL_COLUMNS = (*LABEL_KEYS, "total_charge", "total_quantity")
 
@@ -17,13 +18,13 @@ QUANTITY_TOTAL = "decimal(21,5)"
 
 
 def labelled(lines: DataFrame) -> DataFrame:
-    """Order lines with their group and line spelled as labels, ready for ``sum_labels``."""
-    return lines.withColumns(
-        {
-            "product_group": F.concat(F.lit(GROUP_PREFIX), "product_group"),
-            "product_line": F.concat(F.lit(LINE_PREFIX), "product_line"),
-            "total_quantity": F.col("quantity"),
-        }
+    """Order lines with their group and line spelled as labels, and their amounts wide enough to be summed."""
+    return lines.select(
+        "order_id",
+        F.concat(F.lit(GROUP_PREFIX), "product_group").alias("product_group"),
+        F.concat(F.lit(LINE_PREFIX), "product_line").alias("product_line"),
+        F.col("total_charge").cast(MONEY_TOTAL),
+        F.col("quantity").cast(QUANTITY_TOTAL).alias("total_quantity"),
     )
 
 
@@ -41,7 +42,7 @@ def label_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines are summed before they meet their order, so an order with very many lines reaches the join as a few rows.
     """
-    sums = sum_labels(labelled(lines), ("order_id", "product_group", "product_line"))
+    sums = sum_labels(labelled(lines), ORDER_LABEL_KEYS)
     return sums.join(orders, "order_id").select(*LABEL_COLUMNS)
 
 

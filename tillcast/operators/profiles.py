@@ -1,6 +1,6 @@
 """Column profiles and frequency tables for any set of tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,22 +17,14 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: the table's shape, nulls, exact distinct count and, for numbers, an exact summary."""
-    cells = _cells(tables)
-    moments = cells.groupBy("column_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(~_is_filled()).alias("null_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    quartiles = exact_quantiles(_counted(cells.where(_is_filled())), ["column_id"], QUARTILES)
+    moments = _row_per_column(tables, _moments)
+    quartiles = exact_quantiles(_counted(_cells(tables).where(_is_filled())), ["column_id"], QUARTILES)
     counts = ["row_count", "column_count", "null_count", "distinct_count"]
     return (
         _column_list(tables)
-        .join(moments, "column_id", "left")
+        .join(moments, "column_id")
         .join(quartiles, "column_id", "left")
-        .fillna(0, counts)
+        .fillna({"distinct_count": 0})
         .select(*COLUMN_KEYS, *counts, "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
@@ -120,14 +112,32 @@ def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
     return literal_frame(next(iter(tables.values())).sparkSession, rows, schema)
 
 
+def _row_per_column(tables: Mapping[str, DataFrame], describe: Callable[[int, StructField], Column]) -> DataFrame:
+    """Stack the structs that ``describe`` makes of each column: one per row, or one in all if they aggregate."""
+    parts = []
+    for name, table in tables.items():
+        structs = [describe(column_id, field) for column_id, owner, field in _fields(tables) if owner == name]
+        parts.append(table.select(F.inline(F.array(*structs))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _moments(column_id: int, field: StructField) -> Column:
+    column = F.col(f"`{field.name}`")
+    value = (column if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
+    return F.struct(
+        F.lit(column_id).alias("column_id"),
+        F.count("*").alias("row_count"),
+        F.count_if(column.isNull()).alias("null_count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+
+
 def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All values of all tables as one narrow frame, so that a single aggregation serves every column."""
-    fields = _fields(tables)
-    per_table = [
-        table.select(F.inline(F.array(*[_cell(number, field) for number, owner, field in fields if owner == name])))
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, per_table)
+    return _row_per_column(tables, _cell)
 
 
 def _cell(column_id: int, field: StructField) -> Column:

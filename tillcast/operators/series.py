@@ -91,10 +91,14 @@ def item_series(series: DataFrame) -> DataFrame:
     return roll_up(series, ITEM_KEYS)
 
 
-def class_store_series(series: DataFrame, items: DataFrame) -> DataFrame:
-    """One series per item class and store. Unknown items and items without a class are left out."""
-    classes = items.select("item_nbr", "item_class").where(F.col("item_class").isNotNull())
-    return roll_up(lookup(series, classes, ITEM_KEYS, "inner"), CLASS_STORE_KEYS)
+def with_item_class(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the ``item_class`` of each row's item, null where unknown."""
+    return lookup(rows, items.select("item_nbr", "item_class"), ITEM_KEYS)
+
+
+def class_store_series(series: DataFrame) -> DataFrame:
+    """One series per ``item_class`` and store. Series without a class are left out."""
+    return roll_up(series.where(F.col("item_class").isNotNull()), CLASS_STORE_KEYS)
 
 
 def dense_sales(span: DayRange) -> Column:

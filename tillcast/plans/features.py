@@ -20,7 +20,14 @@ from tillcast.operators.features import (
     with_features,
 )
 from tillcast.operators.frames import CLASS_STORE_PREFIX, ITEM_PREFIX, grain_features
-from tillcast.operators.series import CLASS_STORE_KEYS, ITEM_KEYS, SERIES_KEYS, class_store_series, item_series
+from tillcast.operators.series import (
+    CLASS_STORE_KEYS,
+    ITEM_KEYS,
+    SERIES_KEYS,
+    class_store_series,
+    item_series,
+    with_item_class,
+)
 from tillcast.plans.inputs import FORECAST_CUTOFF, MULTIGRAIN_SCHEDULE, SALES_PERIOD, read_series
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import read_table
@@ -88,9 +95,8 @@ def features_class_store_grain(
     spark: SparkSession, data_dir: str, *, cutoffs: Sequence[date] = CUTOFFS, period: DayRange = SALES_PERIOD
 ) -> DataFrame:
     """All 184 features of each item class's sales in each store, as one array per block."""
-    series = class_store_series(
-        read_series(spark, data_dir, period, planned_promotions=True), read_table(spark, data_dir, "grocery_items")
-    )
+    series = read_series(spark, data_dir, period, planned_promotions=True)
+    series = class_store_series(with_item_class(series, read_table(spark, data_dir, "grocery_items")))
     return grain_features(series, CLASS_STORE_KEYS, cutoffs, CLASS_STORE_PREFIX)
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.sketches import distinct_sketch, merged_estimate
-from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import first_rows, head_and_tail
 from tillcast.operators.profiles import group_counts, profile_tables, top_values, value_counts
-from tillcast.operators.series import SALE_KEYS, SERIES_KEYS
+from tillcast.operators.series import SALE_KEYS, SERIES_KEYS, with_item_class
 from tillcast.operators.store_days import series_tallies
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import GROCERY_TABLES, read_table
@@ -56,10 +55,11 @@ def top_labels(spark: SparkSession, data_dir: str, *, classes: int = 5, descript
 
 def top_classes_per_store(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The item classes with the most different sales rows in each store."""
-    classes = read_table(spark, data_dir, "grocery_items").select("item_nbr", "item_class").dropna()
+    tallies = series_tallies(read_table(spark, data_dir, "daily_sales"))
     ranking = Window.partitionBy("store_nbr").orderBy(F.desc("row_count"), "item_class")
     return (
-        lookup(series_tallies(read_table(spark, data_dir, "daily_sales")), classes, ["item_nbr"], "inner")
+        with_item_class(tallies, read_table(spark, data_dir, "grocery_items"))
+        .where(F.col("item_class").isNotNull())
         .groupBy("store_nbr", "item_class")
         .agg(F.sum("days").alias("row_count"))
         .select("store_nbr", F.row_number().over(ranking).alias("place"), "item_class", "row_count")

@@ -25,6 +25,7 @@ from tillcast.operators.series import (
     series_keys,
     slice_timespans,
     store_item_series,
+    with_item_class,
 )
 from tillcast.plans.inputs import BOOSTED_SCHEDULE, SALES_PERIOD, read_series
 from tillcast.sources.stored_table import StoredTable
@@ -67,7 +68,7 @@ def class_store_daily_series(spark: SparkSession, data_dir: str, *, period: DayR
     """The summed log sales and number of promoted items of each item class in each store, for every day."""
     series = read_series(spark, data_dir, period, planned_promotions=True)
     items = read_table(spark, data_dir, "grocery_items")
-    return _daily_totals(class_store_series(series, items), CLASS_STORE_KEYS, period)
+    return _daily_totals(class_store_series(with_item_class(series, items)), CLASS_STORE_KEYS, period)
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,10 @@ class StoredTable:
     should have few values, such as dates or cutoffs. A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int = 0) -> None:
         self.spark = spark
         self.partition_by = partition_by
+        self.write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self.log = CommitLog(spark, path)
 
     def exists(self) -> bool:
@@ -80,11 +81,12 @@ class StoredTable:
         folder = write_folder(base)
         target = f"{self.log.path}/{folder}"
         if self.partition_by is None:
-            frame.write.parquet(target)
+            frame.write.options(**self.write_options).parquet(target)
             written = {"": folder}
         else:
             # Rebalancing gives few files per partition, yet still splits a very large partition over many tasks.
-            frame.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+            balanced = frame.hint("rebalance", self.partition_by)
+            balanced.write.options(**self.write_options).parquet(target, partitionBy=self.partition_by)
             written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self.log.subfolders(folder)}
         dropped = set(dropped)
         kept = {value: place for value, place in base.folders.items() if value not in dropped}

@@ -3,11 +3,13 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import SCHEMAS, read_table, table_path
 
+# Splitting a batch into files of fewer rows than this costs more in tasks than it gains in parallel reading.
+LEAST_FILE_ROWS = 50_000
+
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files with the named table's declared schema are dropped."""
@@ -23,11 +25,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int, st
     A table of enough files is read where it lies. A batch cannot be smaller than a file, so any other table is first
     split, once, under ``staging_dir``; a resumed stream finds the same files there.
     """
+    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     staged = StoredTable(spark, f"{staging_dir}/{name}")
-    if not staged.exists():
-        table = read_table(spark, data_dir, name)
-        files = len(table.inputFiles())
-        if files >= max(batches, 2):
-            return read_stream(spark, table_path(data_dir, name), name, math.ceil(files / batches))
-        staged.replace(table.repartition(batches, F.monotonically_increasing_id()))
-    return read_stream(spark, staged.folder(), name, files_per_batch=1)
+    if not staged.exists() and len(table.inputFiles()) < max(batches, 2):
+        batch_rows = max(1, math.ceil(table.count() / batches))
+        batch_files = min(math.ceil(batch_rows / LEAST_FILE_ROWS), spark.sparkContext.defaultParallelism)
+        StoredTable(spark, staged.log.path, rows_per_file=math.ceil(batch_rows / batch_files)).replace(table)
+    if staged.exists():
+        table, folder = staged.read(), staged.folder()
+    return read_stream(spark, folder, name, math.ceil(len(table.inputFiles()) / batches))

@@ -38,3 +38,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut the lineage by saving whole rows in the shared folder, which beats Parquet for rows of long arrays."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return frame.checkpoint()

@@ -14,10 +14,10 @@ from tillcast.operators.customers import (
     qualifying_lines,
 )
 from tillcast.operators.joins import salted_join
-from tillcast.operators.labels import LABEL_COLUMNS, MONEY_TOTAL, labelled, sum_labels
+from tillcast.operators.labels import MONEY_TOTAL, ORDER_LABEL_KEYS, labelled, sum_labels
 from tillcast.operators.net_sales import MonthWindows, order_charges, window_sums
 from tillcast.sources.workspace import materialize
-from tillcast.streaming.runtime import StreamJob, logged_job
+from tillcast.streaming.runtime import StreamJob, combine_within_tasks, logged_job
 
 ORDER_COLUMNS = ("order_id", "doctor_id", "date_invoiced")
 
@@ -44,26 +44,22 @@ def net_sales_job(
 
 
 def order_labels_job(
-    tables: OrderTables,
-    cutoff: datetime,
-    rules: OrderRules,
-    folder: str,
-    customer_salts: int = 16,
-    order_salts: int = 2,
+    tables: OrderTables, cutoff: datetime, rules: OrderRules, folder: str, customer_salts: int = 16
 ) -> StreamJob:
     """Keep order labels current while both ``tables.orders`` and ``tables.lines`` stream in.
 
     An order waits in the first join until some order makes its customer eligible, and a line waits in the second until
-    its order gets through. The salts spread a very large customer, or order, over that many state partitions; they
-    cannot change once the job has run.
+    its order gets through. A large customer is spread over ``customer_salts`` state partitions, a number that cannot
+    change once the job has run. A large order is summed before it reaches the join.
     """
     orders = tables.orders.where(rules.invoiced_by(cutoff))
     eligible = (
         orders.where(rules.makes_eligible(cutoff))
         .select("doctor_id")
+        .transform(combine_within_tasks, ["doctor_id"])
         .join(accounts_in_good_standing(tables.accounts), "doctor_id")
         .dropDuplicates(["doctor_id"])
     )
     released = salted_join(orders.select(*ORDER_COLUMNS), eligible, ["doctor_id"], "order_id", customer_salts)
-    lines = salted_join(qualifying_lines(tables, rules), released, ["order_id"], "order_product_id", order_salts)
-    return logged_job(labelled(lines).select(*LABEL_COLUMNS), "append", folder, sum_labels, prepare=sum_labels)
+    sums = combine_within_tasks(labelled(qualifying_lines(tables, rules)), ORDER_LABEL_KEYS)
+    return logged_job(sums.join(released, "order_id"), "append", folder, sum_labels)

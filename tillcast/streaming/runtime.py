@@ -1,9 +1,11 @@
 """What all streaming jobs share: how they start, and how a micro-batch reaches storage exactly once."""
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.session import session_settings
 from tillcast.sources.stored_table import StoredTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No row is ever too late for these jobs, so their state grows with the data and belongs on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,9 +22,14 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-Fold = Callable[[DataFrame], DataFrame]
+# How many Arrow batches, of 10,000 rows by default, a task holds in memory to combine.
+BATCHES_COMBINED = 100
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,10 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write_batch)
         )
-        with session_settings(self.stream.sparkSession, STATE_SETTINGS):
+        spark = self.stream.sparkSession
+        # State partitions are never coalesced, so unless told otherwise take one per core rather than Spark's 200.
+        partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -56,7 +68,7 @@ class BatchLog:
     small, are folded into one; ``fold`` must accept its own output. It may look at ``batch_id`` but not return it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Fold, fold_every: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str, fold: Step, fold_every: int = 8) -> None:
         self.table = StoredTable(spark, path, partition_by="batch_id")
         self.fold = fold
         self.fold_every = fold_every
@@ -86,14 +98,22 @@ class BatchLog:
         return batch_id + 1 - reach
 
 
-def logged_job(stream: DataFrame, output_mode: str, folder: str, fold: Fold, prepare: Fold | None = None) -> StreamJob:
-    """A job that stores each batch, after the optional batch step ``prepare``, in a ``BatchLog``."""
-    log = BatchLog(stream.sparkSession, f"{folder}/result", fold)
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write(prepare(batch) if prepare else batch, batch_id)
 
-    return StreamJob(stream, output_mode, folder, write_batch, log.read)
+def logged_job(
+    stream: DataFrame, output_mode: str, folder: str, fold: Step, prepare: Step = _unchanged, finish: Step = _unchanged
+) -> StreamJob:
+    """A job that stores ``prepare`` of each batch in a ``BatchLog``, and whose result is ``finish`` of that log."""
+    log = BatchLog(stream.sparkSession, f"{folder}/result", fold)
+    return StreamJob(
+        stream,
+        output_mode,
+        folder,
+        write_batch=lambda batch, batch_id: log.write(prepare(batch), batch_id),
+        result=lambda: finish(log.read()),
+    )
 
 
 def is_stored(table: StoredTable, batch_id: int) -> bool:
@@ -101,7 +121,7 @@ def is_stored(table: StoredTable, batch_id: int) -> bool:
     return batch_id <= table.properties().get("batch_id", -1)
 
 
-def latest_by(keys: Sequence[str]) -> Fold:
+def latest_by(keys: Sequence[str]) -> Step:
     """The fold for update mode: a key's row is the one from the last batch that changed it."""
 
     def fold(rows: DataFrame) -> DataFrame:
@@ -109,3 +129,22 @@ def latest_by(keys: Sequence[str]) -> Fold:
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch_id")
 
     return fold
+
+
+def combine_within_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum all other columns by ``keys`` within each task, so that a hot key is shuffled as one row per task.
+
+    Spark does this for ``groupBy``, but allows no aggregation without a watermark ahead of a stream-stream join.
+    """
+    keys = list(keys)
+    measures = [column for column in rows.columns if column not in keys]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in itertools.batched(batches, BATCHES_COMBINED):
+            table = pa.Table.from_batches(chunk)
+            sums = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in measures])
+            sums = sums.select([*keys, *(f"{name}_sum" for name in measures)])
+            yield from sums.rename_columns(table.column_names).cast(table.schema).to_batches()
+
+    ordered = rows.select(*keys, *measures)
+    return ordered.mapInArrow(combine, ordered.schema)

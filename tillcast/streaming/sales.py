@@ -1,10 +1,9 @@
 """Streaming jobs on grocery sales. Their results depend neither on arrival order nor on batching."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions import arrays
 from tillcast.functions.dates import DayRange
 from tillcast.operators.features import PRESENCE, PROMO, STAT_WINDOWS, WINDOW_STATS, at_cutoffs, with_features
 from tillcast.operators.series import SALE_KEYS, SERIES_KEYS, log_sales, store_item_series
@@ -21,6 +20,8 @@ from tillcast.sources.feed import (
 from tillcast.sources.stored_table import StoredTable
 from tillcast.streaming.runtime import BatchLog, StreamJob, is_stored, latest_by, logged_job
 
+BLOCK_KEYS = ("item_nbr", "sale_date", "store_block")
+
 LIVE_FEATURES = (
     *(f"mean_{days}" for days in STAT_WINDOWS),
     "mean_140_decay",
@@ -60,18 +61,18 @@ def feed_upsert_job(feed: DataFrame, folder: str) -> StreamJob:
 
 def item_daily_job(sales: DataFrame, folder: str) -> StreamJob:
     """Keep each item's daily totals current. A sale counts once, however often and however late it arrives."""
-    keys = ("item_nbr", "sale_date")
-    totals = (
-        log_sales(sales)
-        .dropDuplicates(list(SALE_KEYS))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("store_count"),
-            F.sum("log_sales").alias("log_sales_sum"),
-            F.sum("promo_flag").alias("promo_count"),
-        )
+    blocks = _sales_by_block(sales).select(
+        *BLOCK_KEYS,
+        F.size("sold").alias("store_count"),
+        F.expr(arrays.total("sold.log_sales")).alias("log_sales_sum"),
+        F.expr(arrays.total("sold.promo_flag", "0")).alias("promo_count"),
     )
-    return logged_job(totals, "update", folder, latest_by(keys))
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in totals.columns if name not in BLOCK_KEYS]
+        return totals.groupBy("item_nbr", "sale_date").agg(*sums)
+
+    return logged_job(blocks, "update", folder, latest_by(BLOCK_KEYS), finish=add_up)
 
 
 def series_features_job(sales: DataFrame, period: DayRange, folder: str) -> StreamJob:
@@ -91,21 +92,38 @@ def forecast_error_job(sales: DataFrame, forecast: DataFrame, days: DayRange, fo
     forecast)``, so the stream only has to add up those changes.
     """
     value, predicted, weight = F.col("log_sales"), F.col("predicted_log"), F.col("weight")
-    changes = (
-        log_sales(sales.where(days.holds("sale_date")))
-        .dropDuplicates(list(SALE_KEYS))
-        .join(forecast, list(SALE_KEYS))
-        .groupBy("sale_date")
-        .agg(F.count("*").alias("reported_series"), F.sum(weight * value * (value - 2 * predicted)).alias("change"))
-    )
-    job = logged_job(changes, "update", folder, latest_by(["sale_date"]))
 
-    def result() -> DataFrame:
-        without_sales = forecast.groupBy("sale_date").agg(
-            F.sum(weight * predicted * predicted).alias("squares"), F.sum(weight).alias("weight")
+    def error_changes(blocks: DataFrame) -> DataFrame:
+        change = weight * value * (value - 2 * predicted)
+        return (
+            blocks.select(*BLOCK_KEYS, F.inline("sold"))
+            .join(forecast, list(SALE_KEYS), "left")
+            .groupBy(*BLOCK_KEYS)
+            .agg(F.count(predicted).alias("reported"), F.sum(change).alias("squares"))
         )
-        error = F.sqrt(F.greatest(F.col("squares") + F.col("change"), F.lit(0.0)) / weight)
-        tracked = without_sales.join(job.result(), "sale_date", "left").fillna(0)
-        return tracked.select("sale_date", "reported_series", error.alias("nwrmsle"))
 
-    return replace(job, result=result)
+    def daily_errors(changes: DataFrame) -> DataFrame:
+        without_sales = forecast.select("sale_date", weight, (weight * predicted * predicted).alias("squares"))
+        error = F.sqrt(F.try_divide(F.greatest(F.sum("squares"), F.lit(0.0)), F.sum(weight)))
+        return (
+            without_sales.unionByName(changes, allowMissingColumns=True)
+            .groupBy("sale_date")
+            .agg(F.coalesce(F.sum("reported"), F.lit(0)).alias("reported_series"), error.alias("nwrmsle"))
+        )
+
+    blocks = _sales_by_block(sales.where(days.holds("sale_date")))
+    return logged_job(blocks, "update", folder, latest_by(BLOCK_KEYS), prepare=error_changes, finish=daily_errors)
+
+
+def _sales_by_block(sales: DataFrame) -> DataFrame:
+    """The set ``sold`` of the different sales so far, per item, date and block of 64 store numbers.
+
+    Unlike ``dropDuplicates``, a set drops copies before the shuffle, and keeps one state row for many sales. The block
+    bounds its size.
+    """
+    return (
+        log_sales(sales)
+        .withColumn("store_block", F.shiftright("store_nbr", 6))
+        .groupBy(*BLOCK_KEYS)
+        .agg(F.collect_set(F.struct("store_nbr", "log_sales", "promo_flag")).alias("sold"))
+    )
