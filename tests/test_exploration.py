@@ -101,7 +101,8 @@ def test_any_table_can_be_profiled_and_counted(spark):
     rows = [(Decimal("1.50"), DAY), (Decimal("10.00"), DAY), (Decimal("2.50"), None)]
     tables = {"prices": literal_frame(spark, rows, "`list.price` decimal(6,2), since date")}
     profile = {row.column_name: row for row in profile_tables(tables).collect()}
-    assert (profile["list.price"].p50, profile["list.price"].std) == pytest.approx((2.5, np.std([1.5, 10, 2.5], ddof=1)))
+    assert profile["list.price"].p50 == 2.5
+    assert profile["list.price"].std == pytest.approx(np.std([1.5, 10, 2.5], ddof=1))
     assert (profile["since"].null_count, profile["since"].distinct_count, profile["since"].mean) == (1, 1, None)
     counts = rows_of(value_counts(tables, ranked=True), "column_name", "place", "value_text", "row_count")
     assert [row[2:] for row in counts] == [("1.50", 1), ("2.50", 1), ("10.00", 1), ("2017-01-01", 2)]

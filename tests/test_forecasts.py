@@ -1,4 +1,4 @@
-"""The forecast jobs from raw tables to published files, judged on days that they were not trained on."""
+"""The forecast jobs from raw tables to published files, scored on days that they were not trained on."""
 
 from dataclasses import replace
 from datetime import date, datetime
@@ -30,7 +30,8 @@ def assert_beats_weekday_baseline(days, data_dir):
     assert len(both) == len(days) == len(truth)
     np.testing.assert_allclose(both.actual_log, both.log_sales)
     learned_error, baseline_error = (
-        np.average((forecast - both.log_sales) ** 2, weights=both.weight) for forecast in (both.predicted_log, both.weekday_4)
+        np.average((forecast - both.log_sales) ** 2, weights=both.weight)
+        for forecast in (both.predicted_log, both.weekday_4)
     )
     assert learned_error < baseline_error
     return learned_error
@@ -77,7 +78,10 @@ def test_networks_forecast_every_series_even_where_features_are_null(spark, awkw
 
 
 def test_the_boosted_submission_answers_every_request(spark, awkward_dir, tmp_path):
-    runs = {"first_run": replace(boosted.FIRST_RUN, settings=STUMPS), "second_run": replace(boosted.SECOND_RUN, settings=STUMPS)}
+    runs = {
+        "first_run": replace(boosted.FIRST_RUN, settings=STUMPS),
+        "second_run": replace(boosted.SECOND_RUN, settings=STUMPS),
+    }
     answers = boosted.forecast_boosted_submission(spark, awkward_dir, **runs, output_dir=str(tmp_path)).toPandas()
     assert sorted(answers.request_id) == sorted(row[0] for row in awkward_tables()["forecast_requests"])
     forecast = answers.store_nbr.isin([1, 2, 77]) & answers.sale_date.between(date(2017, 8, 16), date(2017, 8, 31))

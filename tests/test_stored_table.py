@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,8 +109,10 @@ def test_materialized_frames_lie_in_the_shared_folder(spark, frame):
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a/"})) == "hdfs:///a"
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=mock.Mock())
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_root(named) == "hdfs:///shared"
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -112,7 +112,7 @@ def test_a_line_waits_for_its_order_and_for_its_customer_to_become_eligible(spar
 
 
 def test_a_batch_log_stays_short_and_right_as_it_is_folded(spark, tmp_path):
-    sums = BatchLog(spark, f"{tmp_path}/sums", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), fold_every=2)
+    sums = BatchLog(spark, f"{tmp_path}/sums", lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"), fold_every=2)
     latest = BatchLog(spark, f"{tmp_path}/latest", latest_by(["key"]), fold_every=2)
     for batch_id in range(7):
         for log in (sums, latest):
@@ -123,6 +123,7 @@ def test_a_batch_log_stays_short_and_right_as_it_is_folded(spark, tmp_path):
 
 
 def test_each_task_passes_on_one_row_per_key(spark):
-    amount = F.when(F.col("id") % 2 == 0, F.lit(Decimal("0.01"))).cast("decimal(24,2)")
-    rows = spark.range(60_000, numPartitions=2).select(F.when(F.col("id") % 2 == 0, "hot").alias("key"), amount.alias("n"))
+    is_hot = F.col("id") % 2 == 0
+    amount = F.when(is_hot, F.lit(Decimal("0.01"))).cast("decimal(24,2)")
+    rows = spark.range(60_000, numPartitions=2).select(F.when(is_hot, "hot").alias("key"), amount.alias("n"))
     assert rows_of(combine_within_tasks(rows, ["key"])) == [(None, None)] * 2 + [("hot", Decimal("150.00"))] * 2

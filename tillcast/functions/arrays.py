@@ -59,6 +59,12 @@ def oldest_mark_age(text: str, length: int) -> str:
     return f"{length + 1} - instr(concat({text}, '1'), '1')"
 
 
+def gaps(days: str) -> str:
+    """The runs of dates missing between the elements of a sorted date array, as ``gap_start`` and ``gap_end``."""
+    between = f"transform({days}, (day, i) -> struct(day + 1 AS gap_start, get({days}, i + 1) - 1 AS gap_end))"
+    return f"filter({between}, gap -> gap.gap_start <= gap.gap_end)"
+
+
 def dense(by_day: str, span: DayRange, zero: str) -> str:
     """Lay a map from day to value out as one element for each day of ``span``, with ``zero`` for the missing days.
 

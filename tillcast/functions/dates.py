@@ -30,9 +30,6 @@ class DayRange:
     def next_day(self) -> date:
         return self.last + timedelta(days=1)
 
-    def days(self) -> list[date]:
-        return [self.first + timedelta(days=offset) for offset in range(len(self))]
-
     def widened(self, before: int = 0, after: int = 0) -> "DayRange":
         return DayRange(self.first - timedelta(days=before), self.last + timedelta(days=after))
 

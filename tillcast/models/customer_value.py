@@ -38,7 +38,8 @@ def fit_customer_value(history: DataFrame, past_columns: Sequence[str], future_c
     features = _features(past_columns)
     if history.isEmpty():
         return CustomerValueModel(past_columns, future_column, [0.0] * len(features), 0.0)
-    rows = history.select(array_to_vector(F.array(*features)).alias("features"), _log_spend(future_column).alias("label"))
+    vector = array_to_vector(F.array(*features))
+    rows = history.select(vector.alias("features"), _log_spend(future_column).alias("label"))
     fitted = LinearRegression(regParam=PENALTY, solver="normal").fit(rows)
     return CustomerValueModel(past_columns, future_column, fitted.coefficients.toArray().tolist(), fitted.intercept)
 

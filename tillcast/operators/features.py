@@ -65,6 +65,36 @@ def at_cutoffs(series: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
+def rolling_features(series: DataFrame, keys: Sequence[str], cutoffs: DayRange) -> DataFrame:
+    """A short list of features for every day of ``cutoffs``.
+
+    Neighbouring windows overlap almost wholly, so the long means add up ten-day sums that are taken once per series.
+    """
+    lookback = max(STAT_WINDOWS)
+    span = cutoffs.widened(before=lookback)
+    ten_days = arrays.added(f"days[start + {offset}]" for offset in range(10))
+
+    def mean(sums: str, step: int, days: int) -> str:
+        total = arrays.added(f"{sums}[today - {age}]" for age in range(step, days + 1, step))
+        return f"{total} / {days} AS mean_{days}"
+
+    return (
+        series.select(*keys, dense_sales(span).alias("days"))
+        .withColumn("tens", F.expr(f"transform(sequence(0, size(days) - 10), start -> {ten_days})"))
+        .withColumn("today", F.explode(F.sequence(F.lit(lookback), F.lit(len(span) - 1))))
+        .selectExpr(
+            *keys,
+            f"DATE '{span.first}' + today AS cutoff",
+            mean("days", 1, 7),
+            mean("tens", 10, 30),
+            mean("tens", 10, 140),
+            "array_max(slice(days, today - 29, 30)) AS max_30",
+            f"{arrays.middle('sort_array(slice(days, today - 6, 7))', 7)} AS median_7",
+            "days[today - 1] - days[today - 8] AS week_change",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class FeatureBlock:
     """A family of features, as SQL expressions over the arrays of ``at_cutoffs``.

@@ -5,10 +5,12 @@ A forecast is an array of ``HORIZON_DAYS`` log-scale values on a row that has a
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import DayRange
 from tillcast.functions.scales import to_units
 from tillcast.operators.features import (
     LAGS,
@@ -19,18 +21,25 @@ from tillcast.operators.features import (
     weekday_mean_name,
     with_features,
 )
-from tillcast.operators.series import HORIZON_DAYS, SALE_KEYS
+from tillcast.operators.series import HORIZON_DAYS, SALE_KEYS, narrow_to_days, store_item_series
 
 # The most units that a submission, and any other forecast, may give for one item, store and day.
 SUBMISSION_CEILING = 900
 FORECAST_CEILING = 1000
 
-# For each baseline, the feature that it repeats on each day ahead.
+
+class Baseline(NamedTuple):
+    """How many days a baseline looks back, and the feature that it repeats on each day ahead."""
+
+    lookback_days: int
+    features: Sequence[str]
+
+
 BASELINES = {
-    "last_day": ["day_1"] * HORIZON_DAYS,
-    "mean_14": ["mean_14"] * HORIZON_DAYS,
+    "last_day": Baseline(1, ["day_1"] * HORIZON_DAYS),
+    "mean_14": Baseline(14, ["mean_14"] * HORIZON_DAYS),
     **{
-        f"weekday_{weeks}": [weekday_mean_name(weeks, horizon) for horizon in range(HORIZON_DAYS)]
+        f"weekday_{weeks}": Baseline(7 * weeks, [weekday_mean_name(weeks, ahead) for ahead in range(HORIZON_DAYS)])
         for weeks in WEEKDAY_WEEKS
     },
 }
@@ -38,7 +47,7 @@ BASELINES = {
 
 def baseline(method: str) -> Column:
     """One of the ``BASELINES``, as a forecast on a frame that has the features it repeats."""
-    return F.expr(f"array({', '.join(BASELINES[method])})")
+    return F.expr(f"array({', '.join(BASELINES[method].features)})")
 
 
 def by_horizon(frame: DataFrame, **forecasts: Column) -> DataFrame:
@@ -51,7 +60,14 @@ def by_horizon(frame: DataFrame, **forecasts: Column) -> DataFrame:
     )
 
 
-def baseline_days(series: DataFrame, cutoffs: Sequence[date], **methods: str) -> DataFrame:
+def baseline_series(sales: DataFrame, period: DayRange, cutoffs: Sequence[date], *methods: str) -> DataFrame:
+    """Every series of the period, holding at least the days needed to make and score the named baselines."""
+    lookback = max(BASELINES[method].lookback_days for method in methods)
+    needed = DayRange(min(cutoffs), max(cutoffs)).widened(before=lookback, after=HORIZON_DAYS - 1)
+    return store_item_series(narrow_to_days(sales, period, needed), period)
+
+
+def baseline_days(series: DataFrame, cutoffs: Sequence[date], /, **methods: str) -> DataFrame:
     """One row per series, cutoff and day ahead, with ``actual_log`` and a column for each named baseline."""
     features = with_features(at_cutoffs(series, cutoffs), WINDOW_STATS, LAGS, WEEKDAY)
     forecasts = {name: baseline(method) for name, method in methods.items()}

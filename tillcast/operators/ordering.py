@@ -23,8 +23,8 @@ END_BUCKETS = 4096
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0, in ascending ``order``, which should tell all of them apart."""
     ranged, offsets = _ranges(rows, keys, order, F.lit(1))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.join(offsets, "_range").select(*rows.columns, (F.col("_before") + place - 1).alias(name))
+    position = F.col("_before") + F.col("_row") - F.col("_first_row")
+    return ranged.join(offsets, "_range").select(*rows.columns, position.alias(name))
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
@@ -40,10 +40,9 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str,
     needed = F.lit(False)
     for position in positions:
         needed |= (F.ceil(position) >= F.col("_before")) & (F.floor(position) < F.col("_before") + F.col("_size"))
-    running = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = ranged.join(offsets.where(needed), "_range").withColumn(
-        "_end", F.col("_before") + F.sum("row_count").over(running)
-    )
+    running = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = ranged.join(offsets.where(needed), "_range")
+    located = located.withColumn("_end", F.col("_before") + F.sum("row_count").over(running))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_end") > position, F.col("value").cast("double")))
@@ -54,7 +53,7 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str,
 
     return located.groupBy(*keys).agg(
         F.coalesce(F.max("_total"), F.lit(0)).alias("value_count"),
-        F.coalesce(F.max("_rows"), F.lit(0)).alias("distinct_count"),
+        F.coalesce(F.max("_group_rows"), F.lit(0)).alias("distinct_count"),
         *[interpolated(position).alias(name) for name, position in zip(shares, positions, strict=True)],
     )
 
@@ -103,25 +102,27 @@ def with_lagged(rows: DataFrame, order: Sequence[str], column: str, lag: int, na
 
 
 def _ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> tuple[DataFrame, DataFrame]:
-    """Tag each row with its ``_range``, and give each range's weight, the weight before it, and its group's totals.
+    """Tag rows with their ``_range`` and a ``_row`` number that runs on within it, and describe each range.
 
-    Range bounds come from a sample, so the tagged rows are written out: both results must see the same bounds, even if
-    a lost executor makes Spark compute one of them again.
+    The description holds the range's weight, the weight before it, and its group's totals. Range bounds come from a
+    sample, so the tagged rows are written out: both results must see the same bounds even if an executor is lost.
     """
-    tagged = rows.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id())
+    tags = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    tagged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order).withColumns(tags)
     ranged = materialize(tagged, "ranges")
     range_id = F.struct(*keys, "_part").alias("_range")
     group = Window.partitionBy(*keys).orderBy("_part")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         ranged.groupBy(*keys, "_part")
-        .agg(F.sum(weight).alias("_size"), F.count("*").alias("_count"))
+        .agg(F.sum(weight).alias("_size"), F.count("*").alias("_count"), F.min("_row").alias("_first_row"))
         .select(
             range_id,
             "_size",
+            "_first_row",
             (F.sum("_size").over(group) - F.col("_size")).alias("_before"),
             F.sum("_size").over(whole_group).alias("_total"),
-            F.sum("_count").over(whole_group).alias("_rows"),
+            F.sum("_count").over(whole_group).alias("_group_rows"),
         )
     )
-    return ranged.select(*rows.columns, range_id), offsets
+    return ranged.select(*rows.columns, "_row", range_id), materialize(offsets, "range_offsets")

@@ -40,6 +40,17 @@ def series_keys(sales: DataFrame, period: DayRange) -> DataFrame:
     return sales.where(period.holds("sale_date")).select(*SERIES_KEYS).distinct()
 
 
+def narrow_to_days(sales: DataFrame, period: DayRange, needed: DayRange) -> DataFrame:
+    """Drop the sales outside the ``needed`` days, leaving an empty row for every series so that none is lost.
+
+    Finding the series costs far less than packing their days, but is a second scan, so a long stretch is left alone.
+    """
+    if 2 * len(needed) > len(period):
+        return sales
+    placeholders = series_keys(sales, period).withColumn("sale_date", F.lit(period.first))
+    return sales.where(needed.holds("sale_date")).unionByName(placeholders, allowMissingColumns=True)
+
+
 def store_item_series(sales: DataFrame, period: DayRange, requests: DataFrame | None = None) -> DataFrame:
     """One series for each store and item with a sales row in the period. ``sales`` may be a stream.
 
@@ -182,6 +193,21 @@ def linear_trend(series: DataFrame, period: DayRange) -> DataFrame:
     )
 
 
+def unlikely_gaps(series: DataFrame, max_chance: float) -> DataFrame:
+    """The runs of days between two sales whose chance is below ``max_chance``, given how often the series sells.
+
+    ``sale_rate`` is the share of days with a sale from the series' first sale to its last.
+    """
+    first, last = F.try_element_at("sold", F.lit(1)), F.try_element_at("sold", F.lit(-1))
+    sale_rate = F.size("sold") / (F.datediff(last, first) + 1)
+    return (
+        series.withColumn("sold", F.sort_array(F.map_keys("sales")))
+        .select(*SERIES_KEYS, sale_rate.alias("sale_rate"), F.inline(F.expr(arrays.gaps("sold"))))
+        .withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1)
+        .where(F.pow(1 - F.col("sale_rate"), F.col("gap_days")) < max_chance)
+    )
+
+
 def _by_day(value: Column) -> Column:
     """Collect a group's non-zero days. A set drops repeated rows before the shuffle, however many there are.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions import arrays
 from tillcast.operators.joins import lookup
 from tillcast.operators.series import SERIES_KEYS
 
@@ -38,13 +39,12 @@ def calendar_gaps(sales: DataFrame) -> DataFrame:
     stores = sales.groupBy("store_nbr").agg(F.sort_array(F.collect_set("sale_date")).alias("days"))
     chain_days = stores.select(F.explode("days").alias("day")).agg(F.collect_set("day")).scalar()
     fenced = F.concat(F.array(F.array_min("chain_days") - 1), "days", F.array(F.array_max("chain_days") + 1))
-    runs = "transform(fenced, (day, i) -> struct(day + 1 AS gap_start, get(fenced, i + 1) - 1 AS gap_end))"
     gap_days = F.datediff("gap_end", "gap_start") + 1
     reported = F.size(F.filter("chain_days", lambda day: day.between(F.col("gap_start"), F.col("gap_end"))))
     return (
         stores.withColumn("chain_days", chain_days)
         .withColumn("fenced", fenced)
-        .select("store_nbr", "chain_days", F.inline(F.filter(F.expr(runs), lambda run: run.gap_start <= run.gap_end)))
+        .select("store_nbr", "chain_days", F.inline(F.expr(arrays.gaps("fenced"))))
         .withColumns({"gap_days": gap_days, "chain_wide_days": gap_days - reported})
         .drop("chain_days")
     )

@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import DayRange, weekly
 from tillcast.functions.scales import to_units
-from tillcast.operators.attributes import with_weight
 from tillcast.operators.forecasts import (
     BASELINES,
     FORECAST_CEILING,
+    SUBMISSION_CEILING,
     answer_requests,
-    baseline_days,
     bias,
     blend,
     mse,
     nwrmsle,
 )
 from tillcast.operators.joins import lookup
-from tillcast.operators.series import SERIES_KEYS
+from tillcast.operators.series import SALE_KEYS, SERIES_KEYS, with_item_class
 from tillcast.plans.inputs import (
     EARLY_BOOSTED_SCHEDULE,
     EARLY_VALIDATION_CUTOFF,
+    ITEMS,
     SALES_PERIOD,
+    STORES,
     VALIDATION_CUTOFF,
-    read_series,
+    read_baselines,
 )
 from tillcast.plans.outputs import publish_forecast, publish_submission
 from tillcast.sources.tables import read_table
@@ -34,6 +35,11 @@ from tillcast.sources.workspace import materialize, new_folder
 
 BACKTEST_CUTOFFS = weekly(EARLY_BOOSTED_SCHEDULE.train[0], 10)
 
+SHORT_AND_LONG = {"log_short": "weekday_4", "log_long": "weekday_20"}
+
+# Whose mean forecast answers a request that has no series of its own; the first that has one wins.
+STAND_INS = {"item": "item_nbr", "class": "item_class"}
+
 # Scores closer together than this are a tie.
 SCORE_TOLERANCE = 1e-9
 
@@ -47,7 +53,7 @@ def forecast_weekday_baseline(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each of 16 days as the mean of its weekday's last four values, and publish the units as CSV."""
-    days = baseline_days(read_series(spark, data_dir, period), [cutoff], predicted_log="weekday_4")
+    days = read_baselines(spark, data_dir, period, [cutoff], predicted_log="weekday_4")
     units = to_units(F.col("predicted_log"), FORECAST_CEILING).alias("unit_sales")
     forecast = materialize(days.select(*SERIES_KEYS, "horizon", "sale_date", "predicted_log", units), "forecast")
     publish_forecast(forecast, output_dir or new_folder(spark, "weekday_baseline"), "forecast")
@@ -63,15 +69,36 @@ def forecast_blend_submission(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Answer every request with a blend of the 4-week and 20-week weekday means, and publish the submission."""
-    series = read_series(spark, data_dir, period)
-    days = baseline_days(series, [period.next_day], log_short="weekday_4", log_long="weekday_20")
-    requests = read_table(spark, data_dir, "forecast_requests")
-    answers = answer_requests(requests, days, "log_short", "log_long", short_share)
-    answers = materialize(answers.select("request_id", "log_short", "log_long", "unit_sales"), "answers")
+    days = read_baselines(spark, data_dir, period, [period.next_day], **SHORT_AND_LONG)
+    answers = answer_requests(read_table(spark, data_dir, "forecast_requests"), days, *SHORT_AND_LONG, short_share)
+    answers = materialize(answers.select("request_id", *SHORT_AND_LONG, "unit_sales"), "answers")
     publish_submission(answers, output_dir or new_folder(spark, "blend"))
     return answers
 
 
+def forecast_cold_start(
+    spark: SparkSession, data_dir: str, *, method: str = "weekday_4", period: DayRange = SALES_PERIOD
+) -> DataFrame:
+    """Answer requests for items that are new to a store with more than a plain zero.
+
+    ``source`` tells whose baseline a request got: its own ``series``, the mean over its ``item`` or over its
+    ``class``, or ``none``.
+    """
+    days = read_baselines(spark, data_dir, period, [period.next_day], ITEMS, series=method)
+    days = materialize(days.select(*SALE_KEYS, "item_class", "series"), "forecast")
+    requests = read_table(spark, data_dir, "forecast_requests").join(days.drop("item_class"), list(SALE_KEYS), "left")
+    requests = with_item_class(requests, read_table(spark, data_dir, ITEMS))
+    for name, key in STAND_INS.items():
+        requests = lookup(requests, days.groupBy(key, "sale_date").agg(F.avg("series").alias(name)), [key, "sale_date"])
+    sources = ["series", *STAND_INS]
+    return requests.select(
+        "request_id",
+        F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in sources], F.lit("none")).alias("source"),
+        F.coalesce(*sources).alias("predicted_log"),
+        to_units(F.coalesce(*sources), SUBMISSION_CEILING).alias("unit_sales"),
+    )
+
+
 def validation_mse(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +109,7 @@ def validation_mse(
 ) -> DataFrame:
     """A baseline's mean squared log error at each cutoff, per day ahead and over all 16."""
     return (
-        baseline_days(read_series(spark, data_dir, period), cutoffs, predicted_log=method)
+        read_baselines(spark, data_dir, period, cutoffs, predicted_log=method)
         .groupBy("cutoff", "horizon")
         .agg(F.count("*").alias("series_count"), mse())
         .withColumn("overall_mse", F.avg("mse").over(Window.partitionBy("cutoff")))
@@ -99,7 +126,7 @@ def validation_nwrmsle(
 ) -> DataFrame:
     """A baseline's headline score: its root mean squared log error, with perishable items counting more."""
     once_per_series = F.col("horizon") == 0
-    return baseline_days(_weighted_series(spark, data_dir, period), [cutoff], predicted_log=method).agg(
+    return read_baselines(spark, data_dir, period, [cutoff], ITEMS, predicted_log=method).agg(
         F.count_if(once_per_series).alias("series_count"),
         F.sum(F.when(once_per_series, F.col("weight"))).alias("weight_sum"),
         nwrmsle(),
@@ -110,16 +137,15 @@ def forecast_error_by_segment(
     spark: SparkSession,
     data_dir: str,
     *,
+    segments: Sequence[str] = ("item_family", "store_type"),
     cutoff: date = VALIDATION_CUTOFF,
     method: str = "weekday_4",
     period: DayRange = SALES_PERIOD,
 ) -> DataFrame:
-    """A baseline's weighted error and bias per item family and store type, to show where it goes wrong."""
-    series = lookup(_weighted_series(spark, data_dir, period), read_table(spark, data_dir, "grocery_items"), ["item_nbr"])
-    series = lookup(series, read_table(spark, data_dir, "grocery_stores"), ["store_nbr"])
+    """A baseline's weighted error and bias by any attributes of items and stores, to show where it goes wrong."""
     return (
-        baseline_days(series, [cutoff], predicted_log=method)
-        .groupBy("item_family", "store_type")
+        read_baselines(spark, data_dir, period, [cutoff], ITEMS, STORES, predicted_log=method)
+        .groupBy(*segments)
         .agg(F.count_if(F.col("horizon") == 0).alias("series_count"), nwrmsle(), bias())
     )
 
@@ -134,7 +160,7 @@ def forecast_backtest(
 ) -> DataFrame:
     """Score several baselines at many cutoffs, all in one pass over the sales."""
     columns = {f"log_{method}": method for method in methods}
-    days = baseline_days(_weighted_series(spark, data_dir, period), cutoffs, **columns)
+    days = read_baselines(spark, data_dir, period, cutoffs, ITEMS, **columns)
     scores = [
         F.struct(F.lit(method).alias("method"), nwrmsle(column), mse(column)) for column, method in columns.items()
     ]
@@ -150,11 +176,10 @@ def blend_weight_search(
     period: DayRange = SALES_PERIOD,
 ) -> DataFrame:
     """Score mixes of the 4-week and 20-week weekday means, and mark the best; a tie goes to the smaller percentage."""
-    series = _weighted_series(spark, data_dir, period)
     scores = (
-        baseline_days(series, [cutoff], log_short="weekday_4", log_long="weekday_20")
+        read_baselines(spark, data_dir, period, [cutoff], ITEMS, **SHORT_AND_LONG)
         .withColumn("short_percent", F.explode(F.lit(list(short_percents))))
-        .withColumn("predicted_log", blend("log_short", "log_long", F.col("short_percent") / 100))
+        .withColumn("predicted_log", blend(*SHORT_AND_LONG, F.col("short_percent") / 100))
         .groupBy("short_percent")
         .agg(nwrmsle())
     )
@@ -165,7 +190,3 @@ def blend_weight_search(
         .withColumn("is_best", F.col("short_percent") == F.min("contender").over(all_mixes))
         .drop("contender")
     )
-
-
-def _weighted_series(spark: SparkSession, data_dir: str, period: DayRange) -> DataFrame:
-    return with_weight(read_series(spark, data_dir, period), read_table(spark, data_dir, "grocery_items"))

@@ -90,3 +90,21 @@ SELECT *, short_percent = (
        ) AS is_best
 FROM scores
 """
+
+FORECAST_COLD_START = f"""
+WITH days AS (FROM ({forecast_days("[DATE '2017-08-16']")}) LEFT JOIN grocery_items USING (item_nbr)),
+choices AS (
+    SELECT request_id, own.weekday_4 AS own,
+           (SELECT avg(weekday_4) FROM days d WHERE d.item_nbr = r.item_nbr AND d.sale_date = r.sale_date) AS of_item,
+           (SELECT avg(weekday_4) FROM days d WHERE d.item_class = i.item_class AND d.sale_date = r.sale_date)
+               AS of_class
+    FROM forecast_requests r
+    LEFT JOIN grocery_items i USING (item_nbr)
+    LEFT JOIN days own USING (store_nbr, item_nbr, sale_date)
+)
+SELECT request_id,
+       CASE WHEN own >= 0 THEN 'series' WHEN of_item >= 0 THEN 'item' WHEN of_class >= 0 THEN 'class' ELSE 'none' END
+           AS source,
+       coalesce(own, of_item, of_class) AS predicted_log, least(coalesce(exp(predicted_log) - 1, 0), 900) AS unit_sales
+FROM choices
+"""

@@ -50,7 +50,8 @@ def oil_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of the oil price on the days since 1970, with each date's trend and residual."""
     prices = read_table(spark, data_dir, "oil_prices")
     day = F.unix_date("price_date")
-    line = F.struct(F.regr_slope("oil_price", day).alias("slope"), F.regr_intercept("oil_price", day).alias("intercept"))
+    slope, intercept = F.regr_slope("oil_price", day), F.regr_intercept("oil_price", day)
+    line = F.struct(slope.alias("slope"), intercept.alias("intercept"))
     return (
         prices.withColumn("line", prices.agg(line).scalar())
         .select(*prices.columns, "line.*")

@@ -57,8 +57,8 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT d.*,
-       (SELECT sum(txn_count)::BIGINT FROM store_transactions t WHERE t.store_nbr = d.store_nbr AND txn_date = sale_date)
-           AS txn_count,
+       (SELECT sum(txn_count)::BIGINT FROM store_transactions t
+        WHERE t.store_nbr = d.store_nbr AND txn_date = sale_date) AS txn_count,
        (SELECT oil_price FROM oil_prices WHERE price_date = sale_date) AS oil_price,
        EXISTS (
            FROM holiday_events

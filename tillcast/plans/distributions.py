@@ -7,6 +7,7 @@ from tillcast.operators.distributions import box_fences, box_summary, frequencie
 from tillcast.operators.joins import lookup
 from tillcast.operators.series import SALE_KEYS
 from tillcast.sources.tables import read_table
+from tillcast.sources.workspace import materialize
 
 ESTIMATED_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -41,7 +42,7 @@ def sales_outliers_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     units = F.col("unit_sales")
     side = F.when(units < F.col("fence_low"), "low").when(units > F.col("fence_high"), "high")
     return (
-        lookup(sales, fences, ["store_nbr"], "inner")
+        lookup(sales, materialize(fences, "fences"), ["store_nbr"], "inner")
         .select(*SALE_KEYS, "unit_sales", "fence_low", "fence_high", side.alias("side"))
         .where(F.col("side").isNotNull())
         .distinct()

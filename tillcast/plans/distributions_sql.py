@@ -17,7 +17,8 @@ def histogram(values: str) -> str:
 
 def _fenced(rows: str, group: str) -> str:
     return f"""
-    SELECT *, quantile_cont(unit_sales, 0.25) OVER ({group}) AS q1, quantile_cont(unit_sales, 0.75) OVER ({group}) AS q3,
+    SELECT *, quantile_cont(unit_sales, 0.25) OVER ({group}) AS q1,
+           quantile_cont(unit_sales, 0.75) OVER ({group}) AS q3,
            q1 - 1.5 * (q3 - q1) AS fence_low, q3 + 1.5 * (q3 - q1) AS fence_high
     FROM {rows}
     """

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import DayRange, weekly
 from tillcast.operators.features import (
@@ -17,6 +16,7 @@ from tillcast.operators.features import (
     WINDOW_STATS_SHIFTED,
     FeatureBlock,
     at_cutoffs,
+    rolling_features,
     with_features,
 )
 from tillcast.operators.frames import CLASS_STORE_PREFIX, ITEM_PREFIX, grain_features
@@ -104,9 +104,7 @@ def features_rolling_daily(
     spark: SparkSession, data_dir: str, *, cutoffs: DayRange = DAILY_CUTOFFS, period: DayRange = SALES_PERIOD
 ) -> DataFrame:
     """A short list of trailing features with every day as a cutoff, for forecasts that may start on any day."""
-    features = with_features(at_cutoffs(read_series(spark, data_dir, period), cutoffs.days()), WINDOW_STATS, LAGS)
-    week_change = (F.col("day_1") - F.col("day_8")).alias("week_change")
-    return features.select(*SERIES_KEYS, "cutoff", "mean_7", "mean_30", "mean_140", "max_30", "median_7", week_change)
+    return rolling_features(read_series(spark, data_dir, period), SERIES_KEYS, cutoffs)
 
 
 def append_feature_cutoff(

@@ -18,13 +18,14 @@ def _window_stats(skip: int, suffix: str) -> dict[str, str]:
     features = {}
     for n in (3, 7, 14, 30, 60, 140):
         window = f"FILTER (age BETWEEN {skip + 1} AND {skip + n})"
+        newest, oldest = _on_day("log_sales", skip + 1), _on_day("log_sales", skip + n)
         features |= {
             f"mean_{n}{suffix}": f"avg(log_sales) {window}",
             f"median_{n}{suffix}": f"median(log_sales) {window}",
             f"min_{n}{suffix}": f"min(log_sales) {window}",
             f"max_{n}{suffix}": f"max(log_sales) {window}",
             f"std_{n}{suffix}": f"stddev_samp(log_sales) {window}",
-            f"diff_{n}_mean{suffix}": f"({_on_day('log_sales', skip + 1)} - {_on_day('log_sales', skip + n)}) / {n - 1}",
+            f"diff_{n}_mean{suffix}": f"({newest} - {oldest}) / {n - 1}",
             f"mean_{n}_decay{suffix}": f"sum(log_sales * pow(0.9, age - {skip + 1})) {window}",
         }
     return features

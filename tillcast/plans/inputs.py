@@ -1,11 +1,16 @@
 """The default dates of the jobs, and the inputs that several of them share."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.dates import DayRange, month_ends, weekly
+from tillcast.functions.scales import sample_weight
 from tillcast.operators.customers import OrderTables
+from tillcast.operators.forecasts import baseline_days, baseline_series
+from tillcast.operators.joins import lookup
 from tillcast.operators.schedules import Schedule
 from tillcast.operators.series import store_item_series
 from tillcast.sources.tables import read_table
@@ -22,6 +27,9 @@ BOOSTED_SCHEDULE = Schedule(weekly(date(2017, 5, 31), 6), VALIDATION_CUTOFF, FOR
 EARLY_BOOSTED_SCHEDULE = Schedule(weekly(date(2017, 5, 24), 7), EARLY_VALIDATION_CUTOFF, FORECAST_CUTOFF)
 MULTIGRAIN_SCHEDULE = Schedule(weekly(date(2017, 5, 31), 8), VALIDATION_CUTOFF, FORECAST_CUTOFF)
 
+ITEMS, STORES = "grocery_items", "grocery_stores"
+_DIMENSION_KEYS = {ITEMS: "item_nbr", STORES: "store_nbr"}
+
 
 def read_order_tables(spark: SparkSession, data_dir: str) -> OrderTables:
     return OrderTables(
@@ -36,3 +44,15 @@ def read_series(spark: SparkSession, data_dir: str, period: DayRange, planned_pr
     """The store-item series of a period, optionally with the promotions planned for the days after it."""
     requests = read_table(spark, data_dir, "forecast_requests") if planned_promotions else None
     return store_item_series(read_table(spark, data_dir, "daily_sales"), period, requests)
+
+
+def read_baselines(
+    spark: SparkSession, data_dir: str, period: DayRange, cutoffs: Sequence[date], *dimensions: str, **methods: str
+) -> DataFrame:
+    """``baseline_days`` of every series, with the columns of the named dimension tables; ``ITEMS`` adds ``weight``."""
+    series = baseline_series(read_table(spark, data_dir, "daily_sales"), period, cutoffs, *methods.values())
+    for table in dimensions:
+        series = lookup(series, read_table(spark, data_dir, table), [_DIMENSION_KEYS[table]])
+    if ITEMS in dimensions:
+        series = series.withColumn("weight", sample_weight(F.col("perishable")))
+    return baseline_days(series, cutoffs, **methods)

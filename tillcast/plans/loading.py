@@ -1,11 +1,13 @@
 """Jobs that bring CSV files and the raw sales feed into typed tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.profiles import reconcile_tables
+from tillcast.session import side_by_side
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.feed import (
     HARMLESS,
@@ -26,16 +28,19 @@ def export_csv_tables(
     spark: SparkSession, data_dir: str, *, csv_dir: str, tables: Sequence[str] = GROCERY_TABLES
 ) -> None:
     """Write each table to a new CSV folder of its name."""
-    for name in tables:
-        write_csv(read_table(spark, data_dir, name), f"{csv_dir}/{name}")
+    exports = [partial(write_csv, read_table(spark, data_dir, name), f"{csv_dir}/{name}") for name in tables]
+    side_by_side(spark, exports)
 
 
 def load_csv_tables(
     spark: SparkSession, data_dir: str, *, csv_dir: str, tables: Sequence[str] = GROCERY_TABLES
 ) -> DataFrame:
     """Create typed tables in ``data_dir`` from one CSV folder each, and describe what was loaded, column by column."""
-    for name in tables:
+
+    def load(name: str) -> None:
         read_csv(spark, f"{csv_dir}/{name}", SCHEMAS[name]).write.parquet(table_path(data_dir, name))
+
+    side_by_side(spark, [partial(load, name) for name in tables])
     return reconcile_tables({name: read_table(spark, data_dir, name) for name in tables})
 
 

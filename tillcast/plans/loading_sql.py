@@ -18,7 +18,7 @@ def _reconciled(table: str, column: str, kind: str) -> str:
 GROCERY_CSV_LOAD = " UNION ALL ".join(_reconciled(*column) for column in GROCERY_COLUMNS)
 
 SALES_FEED_INGEST = r"""
-WITH judged AS (
+WITH classified AS (
     SELECT line_id, string_split(raw_line, ',') AS f,
            CASE
                WHEN coalesce(raw_line, '') = '' THEN 'empty'
@@ -35,7 +35,7 @@ WITH judged AS (
 )
 SELECT line_id, status, v[1]::BIGINT AS row_id, v[2]::DATE AS sale_date, v[3]::BIGINT AS store_nbr,
        v[4]::BIGINT AS item_nbr, nullif(v[5], '')::DOUBLE AS unit_sales, nullif(v[6], '')::BOOLEAN AS onpromotion
-FROM judged
+FROM classified
 """
 
 NEWEST_FEED_VERSIONS = f"""

@@ -10,6 +10,7 @@ from tillcast.functions.dates import add_months, wall_clock
 from tillcast.functions.sketches import distinct_sketch, merged_estimate
 from tillcast.models.customer_value import fit_customer_value
 from tillcast.operators.customers import NET_SALES_RULES, OrderRules
+from tillcast.operators.labels import MONEY_TOTAL
 from tillcast.operators.net_sales import MonthWindows, net_sales, net_sales_history
 from tillcast.plans.inputs import MONTHLY_CUTOFFS, ORDER_CUTOFF, read_order_tables
 from tillcast.sources.stored_table import StoredTable
@@ -107,6 +108,32 @@ def future_net_sales_model(
     )
 
 
+def customer_lapse_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[datetime] = MONTHLY_CUTOFFS,
+    rules: OrderRules = NET_SALES_RULES,
+) -> DataFrame:
+    """How many customers spend nothing in the year after each cutoff, by how recently they had bought.
+
+    ``recency_months`` is the shortest past window with positive net sales, and null if there is none. ``lost_sales``
+    is what the lapsed customers had spent in the year before.
+    """
+    windows = MonthWindows(future=(12,))
+    recency = F.coalesce(*[F.when(F.col(f"month{months}_net_sales") > 0, months) for months in windows.past])
+    lapsed = F.col("future12_net_sales") <= 0
+    return (
+        net_sales_history(read_order_tables(spark, data_dir), cutoffs, rules, windows)
+        .groupBy("cutoff", recency.alias("recency_months"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg(lapsed.cast("int")).alias("lapse_rate"),
+            F.sum(F.when(lapsed, F.col("month12_net_sales")).otherwise(0)).cast(MONEY_TOTAL).alias("lost_sales"),
+        )
+    )
+
+
 def approx_buyers_per_product_line(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = ORDER_CUTOFF, months: Sequence[int] = WINDOWS.past
 ) -> DataFrame:

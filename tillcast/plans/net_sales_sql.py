@@ -44,3 +44,11 @@ NET_SALES_BACKFILL = f"""
 GROUP BY doctor_id, cutoff
 HAVING min(date_invoiced) <= cutoff
 """
+
+CUSTOMER_LAPSE_RATES = f"""
+SELECT cutoff, CASE {" ".join(f"WHEN month{k}_net_sales > 0 THEN {k}" for k in _PAST_MONTHS)} END AS recency_months,
+       count(*) AS customers, count(*) FILTER (future12_net_sales <= 0) / count(*) AS lapse_rate,
+       coalesce(sum(month12_net_sales) FILTER (future12_net_sales <= 0), 0)::DECIMAL(24,2) AS lost_sales
+FROM ({NET_SALES_BACKFILL})
+GROUP BY ALL
+"""

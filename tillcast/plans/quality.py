@@ -34,7 +34,11 @@ def order_line_filter_audit(
     """Reconcile the labels with the raw lines: the lines and money that each test removes first, and what is kept."""
     tables = read_order_tables(spark, data_dir)
     order_tests = {"customer": F.col("eligible_since").isNotNull(), "period": rules.invoiced_by(cutoff)}
-    line_tests = {"product": F.col("has_product"), **rules.product_tests(), "transaction_type": rules.transaction_counts()}
+    line_tests = {
+        "product": F.col("has_product"),
+        **rules.product_tests(),
+        "transaction_type": rules.transaction_counts(),
+    }
     orders = lookup(tables.orders, eligible_customers(tables, cutoff, rules), ["doctor_id"]).select(
         "order_id", F.lit(True).alias("has_order"), first_failure(order_tests).alias("order_failure")
     )
@@ -93,8 +97,8 @@ def grocery_integrity_report(spark: SparkSession, data_dir: str, *, period: DayR
         null_promotion=F.col("onpromotion").isNull(),
         history=period.holds("sale_date"),
     )
-    requests = read_table(spark, data_dir, "forecast_requests").groupBy(*SERIES_KEYS).agg(F.count("*").alias("requests"))
-    tallies = sales.join(requests, list(SERIES_KEYS), "full")
+    requests = read_table(spark, data_dir, "forecast_requests")
+    tallies = sales.join(requests.groupBy(*SERIES_KEYS).agg(F.count("*").alias("requests")), list(SERIES_KEYS), "full")
     for table, key in (("grocery_items", "item_nbr"), ("grocery_stores", "store_nbr")):
         tallies = lookup(tallies, known(read_table(spark, data_dir, table), key, f"has_{key}"), [key])
     return check_report(
@@ -118,7 +122,11 @@ def store_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cutoff_schedule_check(
-    spark: SparkSession, data_dir: str, *, schedules: Mapping[str, Schedule] = SCHEDULES, period: DayRange = SALES_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedules: Mapping[str, Schedule] = SCHEDULES,
+    period: DayRange = SALES_PERIOD,
 ) -> DataFrame:
     """How much data stands behind each cutoff's features and targets, and whether its targets leak into validation."""
     rows = [

@@ -25,6 +25,7 @@ from tillcast.operators.series import (
     series_keys,
     slice_timespans,
     store_item_series,
+    unlikely_gaps,
     with_item_class,
 )
 from tillcast.plans.inputs import BOOSTED_SCHEDULE, SALES_PERIOD, read_series
@@ -102,6 +103,36 @@ def series_trend(spark: SparkSession, data_dir: str, *, period: DayRange = SALES
     return linear_trend(read_series(spark, data_dir, period), period)
 
 
+def series_stockouts(
+    spark: SparkSession, data_dir: str, *, max_chance: float = 2e-5, period: DayRange = SALES_PERIOD
+) -> DataFrame:
+    """Spells without a sale that are too long to be chance, so that their zeros mean an empty shelf, not no demand."""
+    return unlikely_gaps(read_series(spark, data_dir, period), max_chance)
+
+
+def promotion_lift(spark: SparkSession, data_dir: str, *, period: DayRange = SALES_PERIOD) -> DataFrame:
+    """By how much each item's log sales rise on promotion, compared within each store and weighted by its promo days.
+
+    Only days with a sale are compared, because the promotion state of a day without a row is unknown.
+    """
+    sold = read_table(spark, data_dir, "daily_sales").where(period.holds("sale_date") & (F.col("unit_sales") > 0))
+    promoted = F.col("promo_flag") == 1
+    lift = F.avg(F.when(promoted, F.col("log_sales"))) - F.avg(F.when(~promoted, F.col("log_sales")))
+    return (
+        log_sales(sold.where(F.col("onpromotion").isNotNull()))
+        .distinct()
+        .groupBy(*SERIES_KEYS)
+        .agg(F.count_if(promoted).alias("days"), lift.alias("lift"))
+        .where(F.col("lift").isNotNull())
+        .groupBy("item_nbr")
+        .agg(
+            F.count("*").alias("store_count"),
+            F.sum("days").alias("promo_days"),
+            (F.sum(F.col("lift") * F.col("days")) / F.sum("days")).alias("log_lift"),
+        )
+    )
+
+
 def series_random_sample(
     spark: SparkSession, data_dir: str, *, size: int = 3, seed: int = 0, period: DayRange = SALES_PERIOD
 ) -> DataFrame:

@@ -90,3 +90,29 @@ SELECT store_nbr, item_nbr, regr_slope(log_sales, sale_date - DATE '2017-01-01')
 FROM ({SERIES_DENSE})
 GROUP BY store_nbr, item_nbr
 """
+
+SERIES_STOCKOUTS = f"""
+WITH {GRID}
+SELECT store_nbr, item_nbr,
+       count(*) OVER own / (max(sale_date) OVER own - min(sale_date) OVER own + 1) AS sale_rate,
+       sale_date + 1 AS gap_start, lead(sale_date) OVER (own ORDER BY sale_date) - 1 AS gap_end,
+       (gap_end - sale_date)::INT AS gap_days
+FROM sold
+WHERE log_sales > 0
+WINDOW own AS (PARTITION BY store_nbr, item_nbr)
+QUALIFY pow(1 - sale_rate, gap_days) < 2e-5
+"""
+
+PROMOTION_LIFT = """
+WITH states AS (
+    SELECT store_nbr, item_nbr, onpromotion, count(*) AS days, avg(ln(1 + unit_sales)) AS level
+    FROM (SELECT DISTINCT * FROM daily_sales)
+    WHERE sale_date BETWEEN DATE '2017-01-01' AND DATE '2017-08-15' AND unit_sales > 0
+    GROUP BY ALL
+)
+SELECT item_nbr, count(*) AS store_count, sum(p.days)::BIGINT AS promo_days,
+       sum((p.level - r.level) * p.days) / sum(p.days) AS log_lift
+FROM states p JOIN states r USING (store_nbr, item_nbr)
+WHERE p.onpromotion AND NOT r.onpromotion
+GROUP BY ALL
+"""

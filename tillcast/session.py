@@ -1,8 +1,10 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -40,3 +42,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side[Result](
+    spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
+    """Run independent Spark actions together, so that one's short stages fill the cores that another leaves idle."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

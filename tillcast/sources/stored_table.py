@@ -54,10 +54,10 @@ class StoredTable:
     def replace(self, frame: DataFrame, properties: Properties = None) -> None:
         """Make ``frame`` the whole table."""
         base = self.log.latest()
-        self._write(base, frame, base.folders, properties)
+        self._write(base, self._gathered(frame), base.folders, properties)
 
     def replace_partitions(self, frame: DataFrame, values: Iterable[Any], properties: Properties = None) -> None:
-        """Replace the partitions named in ``values`` or found in ``frame``; those without new rows become empty."""
+        """Replace the few partitions named in ``values`` or found in ``frame``; any without rows become empty."""
         self._write(self.log.latest(), frame, map(_partition_text, values), properties)
 
     def merge(
@@ -70,7 +70,11 @@ class StoredTable:
             value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
             touched = [row[0] for row in changes.select(value).distinct().collect()]
             changes = self._read(base, touched).unionByName(changes)
-        self._write(base, combine(changes), touched, properties)
+        self._write(base, self._gathered(combine(changes)), touched, properties)
+
+    def _gathered(self, frame: DataFrame) -> DataFrame:
+        """Rebalancing gives few files per partition, yet still splits a very large partition over many tasks."""
+        return frame.hint("rebalance", self.partition_by) if self.partition_by else frame
 
     def _read(self, commit: Commit, partitions: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -79,14 +83,9 @@ class StoredTable:
 
     def _write(self, base: Commit, frame: DataFrame, dropped: Iterable[str], properties: Properties) -> None:
         folder = write_folder(base)
-        target = f"{self.log.path}/{folder}"
-        if self.partition_by is None:
-            frame.write.options(**self.write_options).parquet(target)
-            written = {"": folder}
-        else:
-            # Rebalancing gives few files per partition, yet still splits a very large partition over many tasks.
-            balanced = frame.hint("rebalance", self.partition_by)
-            balanced.write.options(**self.write_options).parquet(target, partitionBy=self.partition_by)
+        frame.write.options(**self.write_options).parquet(f"{self.log.path}/{folder}", partitionBy=self.partition_by)
+        written = {"": folder}
+        if self.partition_by:
             written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self.log.subfolders(folder)}
         dropped = set(dropped)
         kept = {value: place for value, place in base.folders.items() if value not in dropped}

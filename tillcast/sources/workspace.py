@@ -9,30 +9,31 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
+    """The folder that the cluster names in ``spark.checkpoint.dir``, which Spark's own checkpoints then use too.
 
     Only a single-machine session may leave it unset, and is then given a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        root = tempfile.mkdtemp(prefix="tillcast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
+    """A path that no other run uses. All those of one application share a parent, so they can expire together."""
     return f"{shared_root(spark)}/tillcast/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
-    This cuts the lineage in a way that survives the loss of any executor. Unlike ``checkpoint()`` it computes the
-    frame only once, and later steps get column pruning and true file sizes for choosing their joins.
+    This cuts the lineage in a way that survives the loss of any executor. Unlike ``checkpoint`` it computes the frame
+    only once, and later steps get column pruning and true file sizes for choosing their joins.
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
@@ -42,7 +43,5 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage by saving whole rows in the shared folder, which beats Parquet for rows of long arrays."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    shared_root(frame.sparkSession)
     return frame.checkpoint()

@@ -9,15 +9,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import DayRange
-from tillcast.operators.attributes import with_weight
 from tillcast.operators.customers import LABEL_RULES, NET_SALES_RULES, OrderRules
-from tillcast.operators.forecasts import baseline_days
 from tillcast.operators.net_sales import MonthWindows
 from tillcast.operators.series import HORIZON_DAYS, SALE_KEYS
-from tillcast.plans.inputs import ORDER_CUTOFF, SALES_PERIOD, VALIDATION_CUTOFF, read_order_tables, read_series
+from tillcast.plans.inputs import (
+    ITEMS,
+    ORDER_CUTOFF,
+    SALES_PERIOD,
+    VALIDATION_CUTOFF,
+    read_baselines,
+    read_order_tables,
+)
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.streams import replay_table
-from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import new_folder
 from tillcast.streaming.orders import net_sales_job, order_labels_job
 from tillcast.streaming.sales import feed_upsert_job, forecast_error_job, item_daily_job, series_features_job
@@ -70,8 +74,7 @@ def stream_forecast_error(
     job_dir = job_dir or new_folder(spark, "forecast_error")
     forecast = StoredTable(spark, f"{job_dir}/forecast")
     if not forecast.exists():
-        series = with_weight(read_series(spark, data_dir, period), read_table(spark, data_dir, "grocery_items"))
-        days = baseline_days(series, [cutoff], predicted_log="weekday_4")
+        days = read_baselines(spark, data_dir, period, [cutoff], ITEMS, predicted_log="weekday_4")
         forecast.replace(days.select(*SALE_KEYS, "weight", "predicted_log"))
     sales = replay_table(spark, data_dir, "daily_sales", batches, job_dir)
     return forecast_error_job(sales, forecast.read(), DayRange.starting(cutoff, HORIZON_DAYS), job_dir).catch_up()
