@@ -31,6 +31,12 @@ def test_files_with_windows_line_ends_load(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), "id int, name string")) == [(1, "one"), (2, "two")]
 
 
+def test_files_may_have_declared_headings_of_their_own(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("id,date,units,flag\n1,2017-01-02,,False\n")
+    loaded = read_csv(spark, str(tmp_path), SCHEMA, headings={"day": "date"})
+    assert rows_of(loaded, "day", "flag") == [(date(2017, 1, 2), False)]
+
+
 # These files are broken on purpose.
 @pytest.mark.parametrize(
     "text",

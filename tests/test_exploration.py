@@ -84,6 +84,19 @@ def test_density_takes_its_bins_points_and_bandwidth(spark, tmp_path):
     assert [height for *_, height in rows[3:]] == pytest.approx([1 / 3, 2 / 3])
 
 
+def test_one_price_gives_no_trend(spark, tmp_path):
+    data_dir = write_tables(tmp_path, oil_prices=[(DAY, 50.0), (date(2017, 1, 2), None)])
+    assert rows_of(context.oil_trend(spark, data_dir), "slope", "intercept", "trend", "residual") == [(None,) * 4] * 2
+
+
+@pytest.mark.parametrize(
+    "job", [profiling.sales_rows_by_date, distributions.positive_sales_frequency, net_sales.customer_net_sales]
+)
+def test_ordered_reports_arrive_sorted_by_their_first_column(spark, small_dir, job):
+    keys = [row[0] for row in job(spark, small_dir).collect()]
+    assert keys == sorted(keys) != []
+
+
 def test_the_wide_table_has_a_column_per_store_in_numeric_order(spark, awkward_dir, tmp_path):
     context.transactions_pivot(spark, awkward_dir, table_dir=str(tmp_path))
     assert StoredTable(spark, str(tmp_path)).read().columns == ["txn_date", "1", "2", "10", "77"]

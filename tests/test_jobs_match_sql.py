@@ -2,11 +2,15 @@
 
 import importlib
 import importlib.util
+from functools import cache, partial
 
 import pytest
 
 from tests.helpers import assert_same_table, run_sql
 from tillcast.catalog import JOBS
+from tillcast.session import side_by_side
+
+DATA_SETS = ("medium_dir", "awkward_dir", "empty_dir")
 
 
 def stated_sql(name):
@@ -15,8 +19,23 @@ def stated_sql(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """A job's result on each data set. The runs overlap, since on small tables each leaves most cores idle."""
+    folders = [request.getfixturevalue(name) for name in DATA_SETS]
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    @cache
+    def on_all(name):
+        return dict(zip(folders, side_by_side(spark, [partial(run, name, folder) for folder in folders]), strict=True))
+
+    return on_all
+
+
+@pytest.mark.parametrize("tables", DATA_SETS)
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
-def test_job_matches_its_sql(spark, request, name, tables):
+def test_job_matches_its_sql(results, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_table(JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, stated_sql(name)))
+    assert_same_table(results(name)[data_dir], run_sql(data_dir, stated_sql(name)))

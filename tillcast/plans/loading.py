@@ -1,6 +1,6 @@
 """Jobs that bring CSV files and the raw sales feed into typed tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,20 @@ def export_csv_tables(
 
 
 def load_csv_tables(
-    spark: SparkSession, data_dir: str, *, csv_dir: str, tables: Sequence[str] = GROCERY_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str,
+    tables: Sequence[str] = GROCERY_TABLES,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Create typed tables in ``data_dir`` from one CSV folder each, and describe what was loaded, column by column."""
+    """Create typed tables in ``data_dir`` from one CSV folder each, and describe what was loaded, column by column.
+
+    ``headings`` gives what the files call a column, where that is not its name, such as ``{"sale_date": "date"}``.
+    """
 
     def load(name: str) -> None:
-        read_csv(spark, f"{csv_dir}/{name}", SCHEMAS[name]).write.parquet(table_path(data_dir, name))
+        read_csv(spark, f"{csv_dir}/{name}", SCHEMAS[name], headings).write.parquet(table_path(data_dir, name))
 
     side_by_side(spark, [partial(load, name) for name in tables])
     return reconcile_tables({name: read_table(spark, data_dir, name) for name in tables})

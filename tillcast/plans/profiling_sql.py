@@ -8,11 +8,13 @@ _LOAD_ORDER = "row_id, sale_date, store_nbr, item_nbr"
 
 
 def _profile(table: str, column: str, kind: str) -> str:
+    """The deviation is taken from the minimum, as DuckDB loses digits on large ids that lie close together."""
     number = f"{column}::DOUBLE" if kind in ("int", "bigint", "double") else "NULL::DOUBLE"
     return f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
            {SCHEMAS[table].count(",") + 1} AS column_count, count(*) - count({column}) AS null_count,
-           count(DISTINCT {column}) AS distinct_count, favg({number}) AS mean, stddev_samp({number}) AS std,
+           count(DISTINCT {column}) AS distinct_count, favg({number}) AS mean,
+           stddev_samp({number} - (SELECT min({number}) FROM {table})) AS std,
            min({number}) AS min_value, quantile_cont({number}, 0.25) AS p25, quantile_cont({number}, 0.5) AS p50,
            quantile_cont({number}, 0.75) AS p75, max({number}) AS max_value
     FROM {table}

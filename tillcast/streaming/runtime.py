@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they start, and how a micro-batch reaches storage exactly once."""
 
 import itertools
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -29,6 +30,9 @@ STATE_SETTINGS = {
 # How many Arrow batches, of 10,000 rows by default, a task holds in memory to combine.
 BATCHES_COMBINED = 100
 
+# A query copies the session's settings as it starts, so two starts must not change them at the same time.
+_STARTING = threading.Lock()
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -52,7 +56,7 @@ class StreamJob:
         spark = self.stream.sparkSession
         # State partitions are never coalesced, so unless told otherwise take one per core rather than Spark's 200.
         partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
-        with session_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: partitions}):
+        with _STARTING, session_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
