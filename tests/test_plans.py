@@ -32,12 +32,11 @@ def skewed(spark):
     "name",
     [
         "series_dense",
-        "promo_matrix",
         "timespan_slice",
         "series_trend",
         "features_window_stats",
         "features_presence",
-        "features_promo",
+        "features_weekday",
         "features_rolling_daily",
     ],
 )

@@ -3,7 +3,7 @@
 A forecast is an array of ``HORIZON_DAYS`` log-scale values on a row that has a ``cutoff``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from tillcast.operators.features import (
     weekday_mean_name,
     with_features,
 )
-from tillcast.operators.series import HORIZON_DAYS, SALE_KEYS, narrow_to_days, store_item_series
+from tillcast.operators.series import HORIZON_DAYS, SALE_KEYS
 
 # The most units that a submission, and any other forecast, may give for one item, store and day.
 SUBMISSION_CEILING = 900
@@ -60,11 +60,10 @@ def by_horizon(frame: DataFrame, **forecasts: Column) -> DataFrame:
     )
 
 
-def baseline_series(sales: DataFrame, period: DayRange, cutoffs: Sequence[date], *methods: str) -> DataFrame:
-    """Every series of the period, holding at least the days needed to make and score the named baselines."""
+def days_used(cutoffs: Sequence[date], methods: Iterable[str]) -> DayRange:
+    """The days needed to make and score the named baselines at these cutoffs."""
     lookback = max(BASELINES[method].lookback_days for method in methods)
-    needed = DayRange(min(cutoffs), max(cutoffs)).widened(before=lookback, after=HORIZON_DAYS - 1)
-    return store_item_series(narrow_to_days(sales, period, needed), period)
+    return DayRange(min(cutoffs), max(cutoffs)).widened(before=lookback, after=HORIZON_DAYS - 1)
 
 
 def baseline_days(series: DataFrame, cutoffs: Sequence[date], /, **methods: str) -> DataFrame:

@@ -40,31 +40,27 @@ def series_keys(sales: DataFrame, period: DayRange) -> DataFrame:
     return sales.where(period.holds("sale_date")).select(*SERIES_KEYS).distinct()
 
 
-def narrow_to_days(sales: DataFrame, period: DayRange, needed: DayRange) -> DataFrame:
-    """Drop the sales outside the ``needed`` days, leaving an empty row for every series so that none is lost.
-
-    Finding the series costs far less than packing their days, but is a second scan, so a long stretch is left alone.
-    """
-    if 2 * len(needed) > len(period):
-        return sales
-    placeholders = series_keys(sales, period).withColumn("sale_date", F.lit(period.first))
-    return sales.where(needed.holds("sale_date")).unionByName(placeholders, allowMissingColumns=True)
-
-
-def store_item_series(sales: DataFrame, period: DayRange, requests: DataFrame | None = None) -> DataFrame:
+def store_item_series(
+    sales: DataFrame, period: DayRange, requests: DataFrame | None = None, only: Column | None = None
+) -> DataFrame:
     """One series for each store and item with a sales row in the period. ``sales`` may be a stream.
 
     ``observed`` lists the dates that have a row. With ``requests``, the promotions planned for the forecast days after
     the period extend ``promo``; they travel through the same shuffle as the sales rather than being joined on.
+
+    A batch job that needs a small part of the rows can name it in ``only``. The other rows then count as absent, but
+    still make their series exist: finding the series is a second scan, yet far cheaper than packing every day.
     """
-    rows = log_sales(sales.where(period.holds("sale_date")))
+    sales = sales.where(period.holds("sale_date"))
+    rows = log_sales(sales if only is None else sales.where(only))
+    if only is not None:
+        first_rows = sales.groupBy(*SERIES_KEYS).agg(F.min("sale_date").alias("sale_date"))
+        rows = rows.unionByName(first_rows, allowMissingColumns=True)
     if requests is not None:
         planned = requests.where(
             DayRange.starting(period.next_day, HORIZON_DAYS).holds("sale_date") & F.col("onpromotion")
         )
-        rows = rows.unionByName(
-            planned.select(*SALE_KEYS, F.lit(0.0).alias("log_sales"), F.lit(1).alias("promo_flag"))
-        )
+        rows = rows.unionByName(planned.select(*SALE_KEYS, F.lit(1).alias("promo_flag")), allowMissingColumns=True)
     observed_day = F.when(period.holds("sale_date"), F.col("sale_date"))
     return (
         rows.groupBy("item_nbr", "store_nbr")

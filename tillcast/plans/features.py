@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.dates import DayRange, weekly
 from tillcast.operators.features import (
+    LAG_DAYS,
     LAGS,
     PRESENCE,
     PROMO,
@@ -28,7 +30,7 @@ from tillcast.operators.series import (
     item_series,
     with_item_class,
 )
-from tillcast.plans.inputs import FORECAST_CUTOFF, MULTIGRAIN_SCHEDULE, SALES_PERIOD, read_series
+from tillcast.plans.inputs import FORECAST_CUTOFF, MULTIGRAIN_SCHEDULE, SALES_PERIOD, read_series, read_stretch
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import new_folder
@@ -66,14 +68,16 @@ def features_promo(
     spark: SparkSession, data_dir: str, *, cutoffs: Sequence[date] = CUTOFFS, period: DayRange = SALES_PERIOD
 ) -> DataFrame:
     """Promotions before each cutoff, and those after it, which are planned and so known in advance."""
-    return _block_columns(read_series(spark, data_dir, period, planned_promotions=True), cutoffs, PROMO)
+    series = read_series(spark, data_dir, period, planned_promotions=True, only=F.col("onpromotion"))
+    return _block_columns(series, cutoffs, PROMO)
 
 
 def features_lags(
     spark: SparkSession, data_dir: str, *, cutoffs: Sequence[date] = CUTOFFS, period: DayRange = SALES_PERIOD
 ) -> DataFrame:
     """The values of the 15 calendar days before each cutoff."""
-    return _block_columns(read_series(spark, data_dir, period), cutoffs, LAGS)
+    needed = DayRange(min(cutoffs), max(cutoffs)).widened(before=LAG_DAYS)
+    return _block_columns(read_stretch(spark, data_dir, period, needed), cutoffs, LAGS)
 
 
 def features_weekday(

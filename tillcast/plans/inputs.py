@@ -3,26 +3,29 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import DayRange, month_ends, weekly
 from tillcast.functions.scales import sample_weight
 from tillcast.operators.customers import OrderTables
-from tillcast.operators.forecasts import baseline_days, baseline_series
+from tillcast.operators.forecasts import baseline_days, days_used
 from tillcast.operators.joins import lookup
 from tillcast.operators.schedules import Schedule
 from tillcast.operators.series import store_item_series
 from tillcast.sources.tables import read_table
 
+# The moment as of which customers are labelled, and the month ends that a backfill covers.
 ORDER_CUTOFF = datetime(2017, 3, 31)
 MONTHLY_CUTOFFS = month_ends(2015, 4, count=24)
 
+# The sales that forecasts are built on, and the first days of the two held-out periods and of the real forecast.
 SALES_PERIOD = DayRange(date(2017, 1, 1), date(2017, 8, 15))
 VALIDATION_CUTOFF = date(2017, 7, 26)
 EARLY_VALIDATION_CUTOFF = date(2017, 7, 19)
 FORECAST_CUTOFF = SALES_PERIOD.next_day
 
+# All cutoffs are Wednesdays, so that a day ahead always means the same weekday.
 BOOSTED_SCHEDULE = Schedule(weekly(date(2017, 5, 31), 6), VALIDATION_CUTOFF, FORECAST_CUTOFF)
 EARLY_BOOSTED_SCHEDULE = Schedule(weekly(date(2017, 5, 24), 7), EARLY_VALIDATION_CUTOFF, FORECAST_CUTOFF)
 MULTIGRAIN_SCHEDULE = Schedule(weekly(date(2017, 5, 31), 8), VALIDATION_CUTOFF, FORECAST_CUTOFF)
@@ -40,17 +43,25 @@ def read_order_tables(spark: SparkSession, data_dir: str) -> OrderTables:
     )
 
 
-def read_series(spark: SparkSession, data_dir: str, period: DayRange, planned_promotions: bool = False) -> DataFrame:
-    """The store-item series of a period, optionally with the promotions planned for the days after it."""
+def read_series(
+    spark: SparkSession, data_dir: str, period: DayRange, planned_promotions: bool = False, only: Column | None = None
+) -> DataFrame:
+    """The ``store_item_series`` of a period, optionally with the promotions planned for the days after it."""
     requests = read_table(spark, data_dir, "forecast_requests") if planned_promotions else None
-    return store_item_series(read_table(spark, data_dir, "daily_sales"), period, requests)
+    return store_item_series(read_table(spark, data_dir, "daily_sales"), period, requests, only)
+
+
+def read_stretch(spark: SparkSession, data_dir: str, period: DayRange, needed: DayRange) -> DataFrame:
+    """Every series of the period with at least the ``needed`` days, and no others if that saves most of the work."""
+    only = needed.holds("sale_date") if 2 * len(needed) < len(period) else None
+    return read_series(spark, data_dir, period, only=only)
 
 
 def read_baselines(
     spark: SparkSession, data_dir: str, period: DayRange, cutoffs: Sequence[date], *dimensions: str, **methods: str
 ) -> DataFrame:
     """``baseline_days`` of every series, with the columns of the named dimension tables; ``ITEMS`` adds ``weight``."""
-    series = baseline_series(read_table(spark, data_dir, "daily_sales"), period, cutoffs, *methods.values())
+    series = read_stretch(spark, data_dir, period, days_used(cutoffs, methods.values()))
     for table in dimensions:
         series = lookup(series, read_table(spark, data_dir, table), [_DIMENSION_KEYS[table]])
     if ITEMS in dimensions:

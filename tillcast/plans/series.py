@@ -52,7 +52,7 @@ def series_dense(spark: SparkSession, data_dir: str, *, period: DayRange = SALES
 
 def promo_matrix(spark: SparkSession, data_dir: str, *, period: DayRange = SALES_PERIOD) -> DataFrame:
     """Each series' promotion flags, one per day, through the sales period and on through the days to forecast."""
-    return read_series(spark, data_dir, period, planned_promotions=True).select(
+    return read_series(spark, data_dir, period, planned_promotions=True, only=F.col("onpromotion")).select(
         *SERIES_KEYS,
         dense_promo(period.widened(after=HORIZON_DAYS)).alias("promo_flags"),
         F.size("promo").alias("promo_days"),

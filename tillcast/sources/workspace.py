@@ -32,8 +32,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
-    This cuts the lineage in a way that survives the loss of any executor. Unlike ``checkpoint`` it computes the frame
-    only once, and later steps get column pruning and true file sizes for choosing their joins.
+    This cuts the lineage in a way that survives the loss of any executor. Unlike ``checkpoint``, it gives later steps
+    column pruning, and true file sizes for choosing their joins.
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
