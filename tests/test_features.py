@@ -74,6 +74,12 @@ def test_no_feature_depends_on_sales_from_the_cutoff_on(spark, awkward_dir, tmp_
         assert_same_table(original, altered)
 
 
+def test_two_different_sales_on_one_day_fail_the_job(spark, tmp_path):
+    data_dir = write_tables(tmp_path, daily_sales=[(1, CUTOFF, 1, 1, 2.0, False), (2, CUTOFF, 1, 1, 3.0, False)])
+    with pytest.raises(Exception, match="DUPLICATED_MAP_KEY"):
+        series.series_dense(spark, data_dir).collect()
+
+
 def test_a_schedule_refuses_a_repeated_cutoff_and_names_the_leaking_ones():
     with pytest.raises(ValueError, match="only once"):
         Schedule(train=[CUTOFF], validation=CUTOFF)

@@ -164,6 +164,7 @@ def _window_stats(name: str, skip: int, suffix: str) -> FeatureBlock:
 
 def _occurrence(kind: str, window: str, text: str, days: int) -> dict[str, str]:
     """How often, how recently and how early a day is set among the last ``days`` of a ``marks`` text."""
+    # Bytes are cut in one step, where text is walked character by character.
     recent = f"CAST(substring(CAST({text} AS binary), {-days}) AS string)"
     return {
         f"has_{kind}_days_in_{window}": arrays.marked_count(recent),

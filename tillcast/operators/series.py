@@ -62,6 +62,7 @@ def store_item_series(
         )
         rows = rows.unionByName(planned.select(*SALE_KEYS, F.lit(1).alias("promo_flag")), allowMissingColumns=True)
     observed_day = F.when(period.holds("sale_date"), F.col("sale_date"))
+    # The item comes first because it tells more rows apart when the aggregation sorts them.
     return (
         rows.groupBy("item_nbr", "store_nbr")
         .agg(
@@ -80,11 +81,14 @@ def roll_up(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Days are summed before they are packed again, so a group of any size shrinks on the map side.
     """
-    sales, promo = F.map_entries("sales"), F.map_entries("promo")
+    sales_then_promo = F.concat(F.map_entries("sales"), F.map_entries("promo"))
+    entries = series.select(
+        *keys, F.size("sales").alias("sold_days"), F.posexplode_outer(sales_then_promo).alias("position", "entry")
+    )
+    is_sale = F.col("position") < F.col("sold_days")
     return (
-        series.select(*keys, F.size("sales").alias("sold_days"), F.posexplode_outer(F.concat(sales, promo)))
-        .groupBy(*keys, F.col("col.key").alias("sale_date"), (F.col("pos") < F.col("sold_days")).alias("is_sale"))
-        .agg(F.sum("col.value").alias("total"))
+        entries.groupBy(*keys, F.col("entry.key").alias("sale_date"), is_sale.alias("is_sale"))
+        .agg(F.sum("entry.value").alias("total"))
         .groupBy(*keys)
         .agg(
             _by_day(F.when(F.col("is_sale"), F.col("total"))).alias("sales"),
