@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -52,3 +53,17 @@ def test_bad_arguments_are_refused(arguments):
 def test_help_lists_every_job():
     listing = build_parser().format_help()
     assert all(name in listing for name in JOBS)
+
+
+def test_the_defaults_shown_in_the_help_can_be_passed_back(capsys, monkeypatch):
+    monkeypatch.setenv("COLUMNS", "5000")
+    parser = build_parser()
+    for name, job in JOBS.items():
+        with pytest.raises(SystemExit):
+            parser.parse_args([name, "--help"])
+        shown = re.findall(r"(--[a-z-]+) [A-Z_]+\s+default: (?!null)(.*)", capsys.readouterr().out)
+        defaults = {key: value for key, value in (job.__kwdefaults__ or {}).items() if value is not None}
+        assert len(shown) == len(defaults)
+        if len(job.__kwdefaults__ or {}) == job.__code__.co_kwonlyargcount:
+            options = parser.parse_args([name, "data", *(f"{option}={text.strip('"')}" for option, text in shown)])
+            assert defaults.items() <= vars(options).items()

@@ -49,14 +49,20 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
+            required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=lambda text, parameter=parameter: _parse(text, parameter),
-                required=parameter.default is parameter.empty,
+                required=required,
                 default=argparse.SUPPRESS,
+                help=None if required else f"default: {json.dumps(parameter.default, default=_as_json)}",
             )
 
 
+def _as_json(value: Any) -> Any:
+    return dataclasses.asdict(value) if dataclasses.is_dataclass(value) else value.isoformat()
+
+
 def _parse(text: str, parameter: inspect.Parameter) -> Any:
     kind = _without_none(parameter.annotation)
     try:

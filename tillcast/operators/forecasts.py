@@ -3,7 +3,7 @@
 A forecast is an array of ``HORIZON_DAYS`` log-scale values on a row that has a ``cutoff``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -50,6 +50,11 @@ def baseline(method: str) -> Column:
     return F.expr(f"array({', '.join(BASELINES[method].features)})")
 
 
+def as_forecast(days: Mapping[int, Column]) -> Column:
+    """Gather values by day ahead into a forecast, with null for any day that is not given."""
+    return F.array(*[days.get(ahead, F.lit(None).cast("double")) for ahead in range(HORIZON_DAYS)])
+
+
 def by_horizon(frame: DataFrame, **forecasts: Column) -> DataFrame:
     """Stack arrays of days ahead into one row per ``horizon`` and ``sale_date``, with one column per array."""
     days = F.arrays_zip(*[values.alias(name) for name, values in forecasts.items()])
