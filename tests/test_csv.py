@@ -4,12 +4,24 @@ import pytest
 
 from tests.awkward_rows import TEXTS
 from tests.helpers import rows_of
+from tillcast.plans.loading import export_csv_tables, load_csv_tables
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.literals import literal_frame
+from tillcast.sources.tables import GROCERY_TABLES, read_table
 
 SCHEMA = "id bigint, day date, units double, flag boolean"
 
 
+def test_exported_tables_load_back_row_for_row(spark, awkward_dir, tmp_path):
+    export_csv_tables(spark, awkward_dir, csv_dir=f"{tmp_path}/csv")
+    report = load_csv_tables(spark, f"{tmp_path}/tables", csv_dir=f"{tmp_path}/csv")
+    row_counts = dict(rows_of(report, "table_name", "row_count"))
+    for name in GROCERY_TABLES:
+        original = rows_of(read_table(spark, awkward_dir, name).replace("", None))
+        assert rows_of(read_table(spark, f"{tmp_path}/tables", name)) == original
+        assert row_counts[name] == len(original)
+
+
 def test_all_text_but_the_empty_string_comes_back_exactly(spark, tmp_path):
     schema = "first string, id int, last string"
     rows = [(text, number, text) for number, text in enumerate(TEXTS)]

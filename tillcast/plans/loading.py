@@ -52,13 +52,6 @@ def load_csv_tables(
     return reconcile_tables({name: read_table(spark, data_dir, name) for name in tables})
 
 
-def grocery_csv_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Hand the grocery tables over by CSV: export them, load the files into typed tables, and reconcile the load."""
-    output_dir = output_dir or new_folder(spark, "csv_load")
-    export_csv_tables(spark, data_dir, csv_dir=f"{output_dir}/csv")
-    return load_csv_tables(spark, f"{output_dir}/tables", csv_dir=f"{output_dir}/csv")
-
-
 def sales_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Add the feed's valid lines to the table ``sales``, divided by date, and its broken ones to ``quarantine``.
 

@@ -1,21 +1,4 @@
-"""What the loading jobs should leave behind, stated as plain DuckDB SQL for the tests to compare with."""
-
-from tillcast.plans.profiling_sql import GROCERY_COLUMNS
-
-
-def _reconciled(table: str, column: str, kind: str) -> str:
-    value = f"nullif({column}, '')" if kind == "string" else column
-    length = f"coalesce(sum(length({column})), 0)" if kind == "string" else "NULL"
-    day = column if kind == "date" else "NULL::DATE"
-    return f"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-           count(*) - count({value}) AS null_count, count(DISTINCT {value}) AS distinct_count,
-           {length}::BIGINT AS text_length, min({day}) AS first_date, max({day}) AS last_date
-    FROM {table}
-    """
-
-
-GROCERY_CSV_LOAD = " UNION ALL ".join(_reconciled(*column) for column in GROCERY_COLUMNS)
+"""What the feed jobs should leave behind, stated as plain DuckDB SQL for the tests to compare with."""
 
 SALES_FEED_INGEST = r"""
 WITH classified AS (
