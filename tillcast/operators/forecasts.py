@@ -56,8 +56,11 @@ def as_forecast(days: Mapping[int, Column]) -> Column:
 
 
 def by_horizon(frame: DataFrame, **forecasts: Column) -> DataFrame:
-    """Stack arrays of days ahead into one row per ``horizon`` and ``sale_date``, with one column per array."""
-    days = F.arrays_zip(*[values.alias(name) for name, values in forecasts.items()])
+    """Stack arrays of days ahead into one row per ``horizon`` and ``sale_date``, with one column per array.
+
+    A null array, such as the targets of days still to come, gives null values rather than no rows.
+    """
+    days = F.arrays_zip(*[F.coalesce(values, F.array()).alias(name) for name, values in forecasts.items()])
     return (
         frame.select("*", F.posexplode(days).alias("horizon", "_day"))
         .select("*", F.date_add("cutoff", "horizon").alias("sale_date"), "_day.*")
