@@ -26,12 +26,12 @@ WORD_BYTES = bytes(code if code > 127 or chr(code) in ascii_letters + digits els
 class ChainSettings:
     """Terms are whole words and their first ``stem_bytes``, hashed. Each model keeps the ``terms`` that tell most."""
 
-    stem_bytes: tuple[int, ...] = (5, 6, 7)
+    stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
     hash_bits: int = 22
     terms: int = 2000
-    least_evidence: float = 10.0
+    least_evidence: float = 15.0
     folds: int = 4
-    prior_strength: float = 0.3
+    prior_strength: float = 0.2
     sample: SampleBound = SampleBound()
 
     def __post_init__(self) -> None:
