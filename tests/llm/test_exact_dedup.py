@@ -9,7 +9,8 @@ from tillcast.llm import jobs, jobs_sql
 from tillcast.llm.exact_dedup import _refined, drop_exact_duplicates, exact_duplicates
 
 LONG = prose(0, 100)
-ALIKE = [(1, LONG + "a"), (2, LONG.upper() + "A"), (3, LONG + "b"), (4, "b" + LONG), (5, "É A"), (6, "é a"), (7, "É a")]
+ALIKE = [(1, LONG + "a"), (2, LONG.upper() + "A"), (3, LONG + "b"), (4, "b" + LONG)]
+ALIKE += [(5, "É A"), (6, "é a"), (7, "É a")]
 
 
 def test_the_job_matches_its_sql(spark, medium_dir):

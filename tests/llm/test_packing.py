@@ -46,7 +46,8 @@ def assert_well_packed(packed, capacity):
 
 
 def lengths_frame(spark, lengths):
-    return documents(spark, enumerate(lengths), "doc_id long, tokens long").drop("length").withColumnRenamed("tokens", "length")
+    pieces = documents(spark, enumerate(lengths), "doc_id long, tokens long")
+    return pieces.drop("length").withColumnRenamed("tokens", "length")
 
 
 def test_the_job_cuts_whole_documents_and_packs_as_well_as_best_fit_decreasing(spark, small_dir):
@@ -91,7 +92,10 @@ def test_awkward_mixes_of_lengths_pack_as_well_as_best_fit_decreasing(spark):
 
 def test_each_piece_takes_the_tightest_gap_whatever_the_partitioning(spark):
     pieces = lengths_frame(spark, [6, 7, 7, 8, 9, 3, 3, 2])
-    first, second = (rows_of(pack_pieces(rows, 10), "sequence_id", "offset", "doc_id", "length") for rows in (pieces, pieces.repartition(5)))
+    first, second = (
+        rows_of(pack_pieces(rows, 10), "sequence_id", "offset", "doc_id", "length")
+        for rows in (pieces, pieces.repartition(5))
+    )
     assert first == second
     contents = [[length for sequence_id, *_, length in first if sequence_id == wanted] for wanted in range(5)]
     assert sorted(contents) == [[6], [7, 3], [7, 3], [8, 2], [9]]

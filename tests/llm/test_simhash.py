@@ -94,7 +94,8 @@ def test_splitting_crowded_buckets_neither_loses_nor_invents_a_connection(spark)
 
 def test_components_of_a_shuffled_chain_a_hub_and_loops(spark):
     chain = random.Random(0).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 900)), (1000, 1000), (1001, 1002), (1002, 1001)]
+    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 900))]
+    links += [(1000, 1000), (1001, 1002), (1002, 1001)]
     expected = roots_of({node for link in links for node in link}, links)
     found = rows_of(connected_components(literal_frame(spark, links, "a long, b long")))
     assert found == sorted((node, root) for node, root in expected.items() if node != root)

@@ -29,15 +29,17 @@ def test_held_out_toxic_documents_are_found(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     scored = train_toxicity_chain(docs, labels.where(fold(4) != 2), ["toxic"]).score(docs.where(fold(4) == 2))
     scores = dict(rows_of(scored, "doc_id", "probabilities.toxic"))
-    truth = [(scores[doc_id] >= 0.5, toxic) for doc_id, toxic in stored_rows(medium_dir, "labels", "doc_id", "toxic") if doc_id in scores]
+    known = stored_rows(medium_dir, "labels", "doc_id", "toxic")
+    truth = [(scores[doc_id] >= 0.5, toxic) for doc_id, toxic in known if doc_id in scores]
     assert np.mean([flagged for flagged, toxic in truth if toxic]) > 0.6
     assert np.mean([flagged for flagged, toxic in truth if not toxic]) < 0.03
     assert "Exchange" not in physical_plan(scored)
 
 
 def test_categories_are_told_apart_even_at_the_end_of_a_long_text(spark, chain):
-    rows = [(1, prose(1001, 30)), (2, f"{prose(1002, 20_000)} {INSULT.upper()}!"), (3, THREAT), (4, f"{THREAT}, {INSULT}")]
-    found = [[round(value) for value in row.probabilities] for row in sorted(chain.score(documents(spark, rows)).collect())]
+    texts = [prose(1001, 30), f"{prose(1002, 20_000)} {INSULT.upper()}!", THREAT, f"{THREAT}, {INSULT}"]
+    scored = sorted(chain.score(documents(spark, enumerate(texts))).collect())
+    found = [[round(value) for value in row.probabilities] for row in scored]
     assert found == [[0, 0, 0], [1, 0, 1], [0, 1, 1], [1, 1, 1]]
     assert all(chain.links["toxic"].weights[-3:-1] > 0)
 

@@ -24,16 +24,16 @@ ODD_PAGES = [
 
 
 def record(number, block):
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:{number}\r\nContent-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = ["WARC/1.0", "warc-type: resource", "WARC-Target-URI:", f" urn:{number}", f"Content-Length: {len(block)}"]
+    return b"\r\n".join([*map(str.encode, head), b"", block, b"", b""])
 
 
 RECORDS = [record(0, b""), record(1, bytes(range(256)) * 9000), record(2, b"\r\n\r\nWARC/1.0\r\n")]
 
 
 def test_the_job_matches_its_sql(spark, medium_dir, tmp_path_factory):
-    odd, empty = (stored(tmp_path_factory.mktemp("pages"), pages=documents(spark, rows, PAGES)) for rows in (ODD_PAGES, []))
-    for data_dir in (medium_dir, odd, empty):
+    made = [stored(tmp_path_factory.mktemp("pages"), pages=documents(spark, rows, PAGES)) for rows in (ODD_PAGES, [])]
+    for data_dir in (medium_dir, *made):
         found = jobs.archive_pages(spark, data_dir).toArrow()
         assert_same_table(found, sql_result(data_dir, "pages", jobs_sql.ARCHIVE_PAGES))
 

@@ -130,7 +130,7 @@ def _signatures(item_shingles: DataFrame, rule: Containment) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, signatures: DataFrame, rule: Containment, small: bool) -> DataFrame:
-    """The pairs of ``row_hash`` and ``item_hash`` whose sketch and signature meet often enough, with the item's size."""
+    """The pairs of ``row_hash`` and ``item_hash`` whose sketch and signature meet often enough, with ``size``."""
     # Sizes double from one partition to the next, so there are at most 32 of them.
     partitions = (
         signatures.groupBy("partition").agg(rule.needed(F.min("size")), F.max(F.array_max("signature"))).collect()

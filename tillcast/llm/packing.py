@@ -43,7 +43,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         row.alias("row"), F.xxhash64(row).alias("tie"), F.monotonically_increasing_id().alias("id")
     )
     numbered = materialize(numbered, "pieces")
-    entries = numbered.select(F.lit(True).alias("is_piece"), F.col("row.length").cast("long").alias("size"), "tie", "id")
+    entries = numbered.selectExpr("true AS is_piece", "CAST(row.length AS long) AS size", "tie", "id")
     placed = literal_frame(pieces.sparkSession, [], "id long, sequence_id long, offset long")
     opened = 0
     while True:

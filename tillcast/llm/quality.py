@@ -100,9 +100,10 @@ class QualityModel:
             for slab in slabs(batches):
                 features, sizes = describe_passages(slab["text"], self.settings.passage_words)
                 result = forward(self.network, (features - self.centre) / self.spread, sizes)
-                attention = pa.ListArray.from_arrays(bounds_of(sizes), result.attention.round(9))
                 # Rounding hides the last bits of the matrix products, which depend on the neighbouring rows.
-                yield pa.record_batch({"doc_id": slab["doc_id"], "score": result.scores.round(9), "attention": attention})
+                scores, weights = result.scores.round(9), result.attention.round(9)
+                attention = pa.ListArray.from_arrays(bounds_of(sizes), weights)
+                yield pa.record_batch({"doc_id": slab["doc_id"], "score": scores, "attention": attention})
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         return texts.mapInArrow(scored, "doc_id long, score double, attention array<double>")
