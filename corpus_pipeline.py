@@ -17,7 +17,7 @@ from tillcast.sources.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn languages from four fifths of the documents; drop null and letterless texts, and those without a main one."""
+    """Learn from four fifths of the documents; drop null and letterless texts, and those without a main language."""
     return train_language_model(docs.where(~fold(5).eqNullSafe(0))).keep_identified(docs)
 
 
