@@ -193,18 +193,37 @@ def linear_trend(series: DataFrame, period: DayRange) -> DataFrame:
     )
 
 
-def unlikely_gaps(series: DataFrame, max_chance: float) -> DataFrame:
-    """The runs of days between two sales whose chance is below ``max_chance``, given how often the series sells.
+def trading_calendars(sales: DataFrame, period: DayRange) -> DataFrame:
+    """Per store, ``traded_before``: its days with a sales row before each day of the period, and in all."""
+    days = F.sequence(F.lit(period.first), F.lit(period.next_day))
+    traded_before = F.transform(days, lambda day: F.size(F.filter("reported", lambda other: other < day)))
+    sales = sales.where(period.holds("sale_date"))
+    reported = sales.groupBy("store_nbr").agg(F.collect_set("sale_date").alias("reported"))
+    return reported.select("store_nbr", traded_before.alias("traded_before"))
+
+
+def unlikely_gaps(series: DataFrame, calendars: DataFrame, period: DayRange, max_chance: float) -> DataFrame:
+    """The runs of days after a sale whose chance is below ``max_chance``, given how often the series sells.
 
-    ``sale_rate`` is the share of days with a sale from the series' first sale to its last.
+    A run ends before the next sale, or is still ``ongoing`` when the period ends. Only the days on which the store
+    traded count towards the chance; the others are its ``closed_days``. ``sale_rate`` is the share of trading days
+    with a sale, from the series' first sale on.
     """
-    first, last = F.try_element_at("sold", F.lit(1)), F.try_element_at("sold", F.lit(-1))
-    sale_rate = F.size("sold") / (F.datediff(last, first) + 1)
+
+    def trading_days(first: Column, last: Column) -> Column:
+        start, end = (F.datediff(day, F.lit(period.first)) for day in (first, last))
+        return F.get("traded_before", end + 1) - F.get("traded_before", start)
+
+    sale_rate = F.try_divide(F.size("sales"), trading_days(F.col("fenced")[0], F.lit(period.last)))
+    gap_days, missed = F.datediff("gap_end", "gap_start") + 1, trading_days(F.col("gap_start"), F.col("gap_end"))
     return (
-        series.withColumn("sold", F.sort_array(F.map_keys("sales")))
-        .select(*SERIES_KEYS, sale_rate.alias("sale_rate"), F.inline(F.expr(arrays.gaps("sold"))))
-        .withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1)
-        .where(F.pow(1 - F.col("sale_rate"), F.col("gap_days")) < max_chance)
+        lookup(series, calendars, ["store_nbr"], "inner")
+        .withColumn("fenced", F.array_append(F.sort_array(F.map_keys("sales")), period.next_day))
+        .select(*SERIES_KEYS, "traded_before", sale_rate.alias("sale_rate"), F.inline(F.expr(arrays.gaps("fenced"))))
+        .where(F.pow(1 - F.col("sale_rate"), missed) < max_chance)
+        .withColumns({"gap_days": gap_days, "closed_days": gap_days - missed})
+        .withColumn("ongoing", F.col("gap_end") == period.last)
+        .drop("traded_before")
     )
 
 

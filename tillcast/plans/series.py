@@ -25,6 +25,7 @@ from tillcast.operators.series import (
     series_keys,
     slice_timespans,
     store_item_series,
+    trading_calendars,
     unlikely_gaps,
     with_item_class,
 )
@@ -106,8 +107,12 @@ def series_trend(spark: SparkSession, data_dir: str, *, period: DayRange = SALES
 def series_stockouts(
     spark: SparkSession, data_dir: str, *, max_chance: float = 2e-5, period: DayRange = SALES_PERIOD
 ) -> DataFrame:
-    """Spells without a sale that are too long to be chance, so that their zeros mean an empty shelf, not no demand."""
-    return unlikely_gaps(read_series(spark, data_dir, period), max_chance)
+    """Spells without a sale that are too long to be chance, so that their zeros mean an empty shelf, not no demand.
+
+    Spells that are still ``ongoing`` are included. Days on which the whole store reported nothing are no evidence.
+    """
+    calendars = trading_calendars(read_table(spark, data_dir, "daily_sales"), period)
+    return unlikely_gaps(read_series(spark, data_dir, period), calendars, period, max_chance)
 
 
 def promotion_lift(spark: SparkSession, data_dir: str, *, period: DayRange = SALES_PERIOD) -> DataFrame:

@@ -92,15 +92,21 @@ GROUP BY store_nbr, item_nbr
 """
 
 SERIES_STOCKOUTS = f"""
-WITH {GRID}
-SELECT store_nbr, item_nbr,
-       count(*) OVER own / (max(sale_date) OVER own - min(sale_date) OVER own + 1) AS sale_rate,
-       sale_date + 1 AS gap_start, lead(sale_date) OVER (own ORDER BY sale_date) - 1 AS gap_end,
-       (gap_end - sale_date)::INT AS gap_days
-FROM sold
-WHERE log_sales > 0
-WINDOW own AS (PARTITION BY store_nbr, item_nbr)
-QUALIFY pow(1 - sale_rate, gap_days) < 2e-5
+WITH {GRID},
+days AS (
+    SELECT *, bool_or(observed) OVER (PARTITION BY store_nbr, sale_date) AS trading,
+           count_if(log_sales > 0) OVER (PARTITION BY store_nbr, item_nbr ORDER BY sale_date) AS sales_so_far
+    FROM grid
+    WHERE sale_date <= DATE '2017-08-15'
+    QUALIFY sales_so_far > 0
+),
+rates AS (SELECT store_nbr, item_nbr, max(sales_so_far) / count_if(trading) AS sale_rate FROM days GROUP BY ALL)
+SELECT store_nbr, item_nbr, sale_rate, min(sale_date) AS gap_start, max(sale_date) AS gap_end,
+       count(*)::INT AS gap_days, count_if(NOT trading)::INT AS closed_days, gap_end = DATE '2017-08-15' AS ongoing
+FROM days JOIN rates USING (store_nbr, item_nbr)
+WHERE log_sales = 0
+GROUP BY store_nbr, item_nbr, sale_rate, sales_so_far
+HAVING pow(1 - sale_rate, count_if(trading)) < 2e-5
 """
 
 PROMOTION_LIFT = """
