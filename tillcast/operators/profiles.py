@@ -14,6 +14,15 @@ from tillcast.sources.literals import literal_frame
 COLUMN_KEYS = ("table_name", "column_name")
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The columns of a preview, with the kinds of value that each takes and its own type.
+PREVIEW_COLUMNS = {
+    "long_value": (IntegralType, "bigint"),
+    "double_value": (DoubleType, "double"),
+    "date_value": (DateType, "date"),
+    "text_value": (StringType, "string"),
+    "flag_value": (BooleanType, "boolean"),
+}
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: the table's shape, nulls, exact distinct count and, for numbers, an exact summary."""
@@ -29,6 +38,29 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def preview_tables(tables: Mapping[str, DataFrame], count: int) -> DataFrame:
+    """The first and last ``count`` rows of each table in the order of all its columns, nulls last, as a row per cell.
+
+    A cell stands in the column for its type, and any other type is shown as text. Each task passes on few rows.
+    """
+
+    def cell(field: StructField) -> Column:
+        fitting = (name for name, (kind, _) in PREVIEW_COLUMNS.items() if isinstance(field.dataType, kind))
+        own = next(fitting, "text_value")
+        values = {name: F.col(f"`{field.name}`") if name == own else F.lit(None) for name in PREVIEW_COLUMNS}
+        typed = [value.cast(PREVIEW_COLUMNS[name][1]).alias(name) for name, value in values.items()]
+        return F.struct(F.lit(field.name).alias("column_name"), *typed)
+
+    ends = [
+        top_rows(table.select(F.struct("*").alias("row")), [order(F.col("row")[name]) for name in table.columns], count)
+        .select(F.col("place").alias("_place"), "row.*")
+        .select(F.lit(table_name), F.lit(side), "_place", F.inline(F.array(*map(cell, table.schema))))
+        for table_name, table in tables.items()
+        for side, order in (("head", F.asc_nulls_last), ("tail", F.desc_nulls_first))
+    ]
+    return reduce(DataFrame.union, ends).toDF("table_name", "side", "place", "column_name", *PREVIEW_COLUMNS)
+
+
 def reconcile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column with the figures that show whether a load lost or garbled anything."""
     totals = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.sketches import distinct_sketch, merged_estimate
 from tillcast.operators.ordering import first_rows, head_and_tail
-from tillcast.operators.profiles import group_counts, profile_tables, top_values, value_counts
+from tillcast.operators.profiles import group_counts, preview_tables, profile_tables, top_values, value_counts
 from tillcast.operators.series import SALE_KEYS, SERIES_KEYS, with_item_class
 from tillcast.operators.store_days import series_tallies
 from tillcast.sources.stored_table import StoredTable
@@ -33,6 +33,13 @@ def grocery_table_profile(spark: SparkSession, data_dir: str, *, tables: Sequenc
     return profile_tables({name: read_table(spark, data_dir, name) for name in tables})
 
 
+def grocery_table_preview(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = GROCERY_TABLES, count: int = 5
+) -> DataFrame:
+    """The first and the last few rows of any tables in the folder, ordered by all their columns, cell by cell."""
+    return preview_tables({name: read_table(spark, data_dir, name) for name in tables}, count)
+
+
 def sales_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sales rows per store, item and promotion state, and of requests per promotion state."""
     columns = COUNTED_SALES_COLUMNS

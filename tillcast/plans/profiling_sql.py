@@ -105,3 +105,24 @@ SALES_FIRST_ROWS = " UNION ALL ".join(
     """
     for limit in (6_000_000, 6_000)
 )
+
+_PREVIEW_TYPES = {"long": "bigint", "double": "double", "date": "date", "text": "string", "flag": "boolean"}
+
+
+def _preview(table: str, column: str, kind: str, side: str, order: str) -> str:
+    values = ", ".join(
+        f"{column if own.endswith(kind) else 'NULL'}::{own} AS {name}_value" for name, own in _PREVIEW_TYPES.items()
+    )
+    by_all = ", ".join(f"{name} {order}" for owner, name, _ in GROCERY_COLUMNS if owner == table)
+    return f"""
+    SELECT '{table}' AS table_name, '{side}' AS side, (row_number() OVER (ORDER BY {by_all}))::INT AS place,
+           '{column}' AS column_name, {values}
+    FROM (FROM {table} ORDER BY {by_all} LIMIT 5)
+    """
+
+
+GROCERY_TABLE_PREVIEW = " UNION ALL ".join(
+    _preview(*column, *end)
+    for column in GROCERY_COLUMNS
+    for end in (("head", "NULLS LAST"), ("tail", "DESC NULLS FIRST"))
+)
