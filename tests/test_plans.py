@@ -84,6 +84,11 @@ def test_nothing_is_broadcast_or_cross_joined_unless_spark_finds_it_small(spark,
         assert not re.search("Broadcast|Cartesian", physical_plan(JOBS[name](spark, small_dir)))
 
 
+def test_a_series_own_features_are_computed_after_the_last_shuffle(spark, small_dir):
+    above_the_joins = physical_plan(JOBS["training_frame_multigrain"](spark, small_dir)).split("Join")[0]
+    assert "Generate explode" in above_the_joins and "SQRT" in above_the_joins and "Exchange" not in above_the_joins
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, skewed):
     with session_settings(spark, SENSITIVE_TO_SKEW):
         firsts = skewed.groupBy("key").agg(F.min("id").alias("first"))

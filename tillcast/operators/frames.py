@@ -55,6 +55,7 @@ _BLOCK_ARRAYS = {
     for block in ALL_BLOCKS
 }
 MULTIGRAIN_LAYOUT = FeatureLayout({**_BLOCK_ARRAYS, **dict.fromkeys(ATTRIBUTES), **dict.fromkeys(KEY_FEATURES)})
+UNSCALED_LAYOUT = FeatureLayout({**_BLOCK_ARRAYS, **dict.fromkeys(ATTRIBUTES), **dict.fromkeys(SERIES_KEYS)})
 
 
 def grain_features(series: DataFrame, keys: Sequence[str], cutoffs: Sequence[date], prefix: str = "") -> DataFrame:
@@ -74,16 +75,23 @@ def basic_frame(series: DataFrame, items: DataFrame, schedule: Schedule) -> Data
 def multigrain_frame(series: DataFrame, items: DataFrame, stores: DataFrame, schedule: Schedule) -> DataFrame:
     """Each series' own features beside those of its item and of its class in its store, with attributes and targets.
 
-    The packed series, a small fraction of the sales in size, are stored once and feed all three grains.
+    The packed series, a small fraction of the sales in size, are stored once and feed all three grains. They meet the
+    coarser grains while still packed, one row to one row, so their own features are never shuffled.
     """
     cutoffs = schedule.cutoffs
     series = materialize(with_attributes(series.select(*SERIES_KEYS, "sales", "promo"), items, stores), "series")
-    own = grain_features(series, (*SERIES_KEYS, *ATTRIBUTES, "weight", "future_sales"), cutoffs)
-    by_item = grain_features(item_series(series), ITEM_KEYS, cutoffs, ITEM_PREFIX)
-    by_class = grain_features(class_store_series(series), CLASS_STORE_KEYS, cutoffs, CLASS_STORE_PREFIX)
-    # Spark's size estimates see neither the cutoffs nor the array lengths, so it must not be left to broadcast these.
-    rows = lookup(own.withColumnRenamed("future_sales", "y"), by_item.hint("merge"), [*ITEM_KEYS, "cutoff"])
-    rows = lookup(rows, by_class.hint("merge"), [*CLASS_STORE_KEYS, "cutoff"])
+    grains = {ITEM_PREFIX: (item_series, ITEM_KEYS), CLASS_STORE_PREFIX: (class_store_series, CLASS_STORE_KEYS)}
+    rows = series
+    for prefix, (roll_up, keys) in grains.items():
+        entry = F.struct("cutoff", F.struct(*[prefix + block.name for block in ALL_BLOCKS]))
+        by_cutoff = F.map_from_entries(F.collect_list(entry)).alias(prefix)
+        groups = grain_features(roll_up(series), keys, cutoffs, prefix).groupBy(*keys).agg(by_cutoff)
+        # Spark's size estimates see neither the cutoffs nor the array lengths, so it must not broadcast these.
+        rows = lookup(rows, groups.hint("merge"), keys)
+    rows = at_cutoffs(rows, cutoffs).withColumns({prefix: F.col(prefix)[F.col("cutoff")] for prefix in grains})
+    own, coarser = [block.as_array() for block in ALL_BLOCKS], [f"{prefix}.*" for prefix in grains]
+    rows = with_features(rows, *ALL_BLOCKS).withColumnRenamed("future_sales", "y")
+    rows = rows.select(*SERIES_KEYS, "cutoff", *own, *coarser, *ATTRIBUTES, "y", "weight")
     return schedule.select(rows).select(*ROW_KEYS, *_BLOCK_ARRAYS, *ATTRIBUTES, "y", "weight")
 
 
