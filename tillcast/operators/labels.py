@@ -46,6 +46,18 @@ def label_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return sums.join(orders, "order_id").select(*LABEL_COLUMNS)
 
 
+def compare_labels(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Per key in either: the ``current`` row or null, whether it has ``changed``, and its first ``added_at``."""
+
+    def keyed(labels: DataFrame, name: str) -> DataFrame:
+        key, row = F.struct(*ORDER_LABEL_KEYS), F.struct(*LABEL_COLUMNS)
+        return labels.select(key.alias("key"), row.alias(name), F.col("added_at").alias(f"{name}_at"))
+
+    both = keyed(stored, "stored").join(keyed(current, "current"), "key", "full")
+    changed = ~F.col("current").eqNullSafe(F.col("stored"))
+    return both.select("current", changed.alias("changed"), F.coalesce("stored_at", "current_at").alias("added_at"))
+
+
 def label_customers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per customer and label, each line counting under its group's label and under its line's.
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import add_months, wall_clock
+from tillcast.models.purchases import fit_purchase_probability, purchase_pairs
 from tillcast.operators.customers import (
     EXCLUDED_LINES,
     INCLUDED_LINES,
@@ -17,11 +18,11 @@ from tillcast.operators.customers import (
     eligible_customers,
     qualifying_lines,
 )
-from tillcast.operators.labels import LABEL_COLUMNS, label_customers, label_orders
+from tillcast.operators.labels import LABEL_COLUMNS, compare_labels, label_customers, label_orders
 from tillcast.operators.net_sales import MonthWindows, with_cutoffs
 from tillcast.plans.inputs import MONTHLY_CUTOFFS, ORDER_CUTOFF, read_order_tables
 from tillcast.sources.stored_table import StoredTable
-from tillcast.sources.workspace import new_folder
+from tillcast.sources.workspace import materialize, new_folder
 
 CALENDAR_WINDOWS = MonthWindows(past=(1, 2, 3, 4, 5, 6, 12, 18, 24))
 PREVIOUS_ORDER_CUTOFF = add_months(ORDER_CUTOFF, -12)
@@ -103,25 +104,53 @@ def customer_label_totals(
     return label_customers(customer_orders(tables, cutoff, rules), qualifying_lines(tables, rules))
 
 
+def label_purchase_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = ORDER_CUTOFF,
+    months_ahead: int = 3,
+    training_periods: int = 4,
+    rules: OrderRules = LABEL_RULES,
+) -> DataFrame:
+    """Rank all labels for each customer by how likely they are to be bought in the months after the cutoff.
+
+    The model learns from the ``training_periods`` of that length which end at the cutoff. ``bought`` is what happened.
+    """
+    moments = [add_months(cutoff, months_ahead * step) for step in range(-training_periods, 2)]
+    pairs = materialize(purchase_pairs(read_order_tables(spark, data_dir), moments, rules), "purchase_pairs")
+    current = F.col("cutoff") == wall_clock(cutoff)
+    ranking = Window.partitionBy("doctor_id").orderBy(F.desc("probability"), "label")
+    return (
+        pairs.where(current)
+        .withColumn("probability", fit_purchase_probability(pairs.where(~current)))
+        .select("doctor_id", "label", "order_count", "bought", "probability")
+        .withColumn("place", F.row_number().over(ranking))
+    )
+
+
 def advance_label_table(
     spark: SparkSession, data_dir: str, *, table_dir: str, cutoff: datetime, rules: OrderRules = LABEL_RULES
 ) -> DataFrame:
     """Bring a stored label table up to a cutoff; ``is_new`` marks the rows that this cutoff added.
 
-    Only orders that the table lacks are written: recent ones, invoices that were loaded late, and the whole history of
-    customers who have become eligible. An order that is already labelled stays as it was recorded. The rows and the
-    cutoff reached are published together, and a repeated run replaces its own rows, so none is ever doubled.
+    The labels are merged in by order, product group and product line. That brings in recent and late invoices, the
+    whole history of customers who have become eligible, and late lines of orders that were already labelled. A row
+    whose sums change keeps the cutoff that added it, and only the cutoffs with a change are rewritten. The rows and
+    the cutoff reached are published together, so a repeated run doubles none.
     """
     table = StoredTable(spark, table_dir, partition_by="added_at")
-    tables = read_order_tables(spark, data_dir)
-    orders = customer_orders(tables, cutoff, rules)
+    labels = order_labels(spark, data_dir, cutoff=cutoff, rules=rules).withColumn("added_at", wall_clock(cutoff))
+    changed = []
     if table.exists():
         reached = datetime.fromisoformat(table.properties()["cutoff"])
         if cutoff < reached:
             raise ValueError(f"The label table has reached {reached} and cannot go back to {cutoff}.")
-        orders = orders.join(table.read().where(F.col("added_at") < wall_clock(cutoff)), "order_id", "left_anti")
-    added = label_orders(orders, qualifying_lines(tables, rules)).withColumn("added_at", wall_clock(cutoff))
-    table.replace_partitions(added, [cutoff], {"cutoff": cutoff.isoformat()})
+        merged = materialize(compare_labels(table.read(), labels), "merged_labels")
+        changed = [row.added_at for row in merged.where("changed").select("added_at").distinct().collect()]
+        rewritten = F.col("added_at").isin([wall_clock(moment) for moment in changed])
+        labels = merged.where(rewritten & F.col("current").isNotNull()).select("current.*", "added_at")
+    table.replace_partitions(labels, changed, {"cutoff": cutoff.isoformat()})
     return table.read().select(*LABEL_COLUMNS, (F.col("added_at") == wall_clock(cutoff)).alias("is_new"))
 
 
