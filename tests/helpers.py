@@ -5,7 +5,6 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
-from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -20,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from tillcast.session import session_settings
 from tillcast.sources.commits import Commit, CommitLog
-from tillcast.sources.csv_files import published_csv
 from tillcast.sources.tables import SCHEMAS, table_path
 
 
@@ -105,7 +103,6 @@ def physical_plan(frame: DataFrame) -> str:
         return frame._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
 
 
-def published_rows(spark: SparkSession, path: Path) -> pd.DataFrame:
-    """The current edition of a published CSV, read without Spark."""
-    folder = Path(urlparse(published_csv(spark, str(path))).path)
-    return pd.concat([pd.read_csv(part, float_precision="round_trip") for part in sorted(folder.glob("*.csv"))])
+def published_rows(path: Path) -> pd.DataFrame:
+    """Every CSV file at or beneath a path, read without Spark."""
+    return pd.concat([pd.read_csv(part, float_precision="round_trip") for part in sorted(path.rglob("*.csv"))])

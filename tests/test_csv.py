@@ -12,8 +12,9 @@ from tillcast.sources.tables import GROCERY_TABLES, read_table
 SCHEMA = "id bigint, day date, units double, flag boolean"
 
 
-def test_exported_tables_load_back_row_for_row(spark, awkward_dir, tmp_path):
+def test_exported_tables_load_back_row_for_row_even_over_a_partial_load(spark, awkward_dir, tmp_path):
     export_csv_tables(spark, awkward_dir, csv_dir=f"{tmp_path}/csv")
+    load_csv_tables(spark, f"{tmp_path}/tables", csv_dir=f"{tmp_path}/csv", tables=GROCERY_TABLES[:2])
     report = load_csv_tables(spark, f"{tmp_path}/tables", csv_dir=f"{tmp_path}/csv")
     row_counts = dict(rows_of(report, "table_name", "row_count"))
     for name in GROCERY_TABLES:

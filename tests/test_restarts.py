@@ -1,6 +1,7 @@
 """Jobs that keep stored tables can be stopped at any write, and repeated, without losing or doubling rows."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,40 @@ def test_label_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path
         orders.advance_label_table(spark, awkward_dir, table_dir=str(tmp_path), cutoff=datetime(2016, 6, 30))
 
 
+def test_label_refresh_brings_in_late_lines_of_labelled_orders(spark, tmp_path):
+    still = {
+        "lab_accounts": [("a", 0, 0, 0, 0)],
+        "lab_orders": [(number, "a", datetime(2015 + number, 1, 5), 10, "New", None) for number in range(3)],
+        "lab_products": [("d", None, "Denture", "LAB", 1), ("i", "Fixed", "Implant", "LAB", 1)],
+    }
+
+    def folder(name, *lines):
+        rows = [(1, *keys, Decimal(charge), Decimal(1), "New", None, None, None) for *keys, charge in lines]
+        return write_tables(tmp_path / name, **still, lab_order_lines=rows)
+
+    before = folder("before", (0, "d", 1), (1, "d", 10))
+    after = folder("after", (1, "d", 10), (1, "d", 5), (1, "i", 7), (2, "d", 3))
+    orders.advance_label_table(spark, before, table_dir=f"{tmp_path}/labels", cutoff=datetime(2016, 3, 31))
+    refreshed = orders.order_labels_refresh(spark, after, table_dir=f"{tmp_path}/labels")
+    assert rows_of(refreshed.drop("is_new")) == rows_of(orders.order_labels(spark, after))
+    assert rows_of(refreshed, "order_id", "product_line", "total_charge", "is_new") == [
+        (1, "pl_Denture", 15, False),
+        (1, "pl_Implant", 7, True),
+        (2, "pl_Denture", 3, True),
+    ]
+
+
+def test_a_change_to_one_day_rewrites_only_that_day(spark, tmp_path):
+    sales = [(day, date(2017, 8, day), 2, item, 1.0, False) for day in (1, 2, 3) for item in (3, 4)]
+    start = write_tables(tmp_path / "a", daily_sales=sales)
+    before = loading.sales_feed_upsert(spark, start, table_dir=f"{tmp_path}/t")
+    night = write_tables(tmp_path / "b", sales_feed=[(1, "night.csv", datetime(2017, 8, 9), "2,2017-08-02,2,3,9,")])
+    after = loading.sales_feed_upsert(spark, night, table_dir=f"{tmp_path}/t")
+    swapped = set(after.inputFiles()) ^ set(before.inputFiles())
+    assert {path.split("/")[-2] for path in swapped} == {"sale_date=2017-08-02"}
+    assert rows_of(after, "unit_sales", "origin") == [(1.0, "kept")] * 5 + [(9.0, "updated")]
+
+
 def test_a_stopped_feature_run_shows_nothing_and_a_repeat_replaces_its_cutoff(spark, awkward_dir, tmp_path):
     with stopped(after=1):
         features.feature_table_append(spark, awkward_dir, table_dir=str(tmp_path))

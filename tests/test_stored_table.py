@@ -9,6 +9,7 @@ from tests.helpers import published_rows, rows_of, stopped
 from tillcast.session import session_settings
 from tillcast.sources.commits import Commit, ConcurrentWriteError
 from tillcast.sources.csv_files import publish_csv
+from tillcast.sources.key_ranges import KeyRanges
 from tillcast.sources.literals import literal_frame
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.workspace import materialize, shared_root
@@ -93,12 +94,47 @@ def test_timestamps_with_fractions_name_their_partition(spark, tmp_path):
 
 
 def test_a_csv_edition_replaces_the_last_only_when_complete(spark, tmp_path, frame):
-    publish_csv(frame((MONDAY, 1), (TUESDAY, 2)), str(tmp_path))
-    with stopped():
-        publish_csv(frame((MONDAY, 5)), str(tmp_path))
-    assert sorted(published_rows(spark, tmp_path).units) == [1, 2]
-    publish_csv(frame((MONDAY, 7)), str(tmp_path))
-    assert list(published_rows(spark, tmp_path).units) == [7]
+    path = tmp_path / "report"
+    publish_csv(frame((MONDAY, 1), (TUESDAY, 2)), str(path))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish_csv(spark.range(9).where("id < 8 OR raise_error('stopped on purpose') IS NULL"), str(path))
+    assert sorted(published_rows(path).units) == [1, 2]
+    publish_csv(frame((MONDAY, 7)), str(path))
+    assert list(published_rows(path).units) == [7]
+    assert rows_of(spark.read.csv(str(path), header=True)) == [("2017-01-02", "7")]
+
+
+def test_a_folder_that_is_no_edition_is_left_alone(tmp_path, frame):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish_csv(frame((MONDAY, 1)), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_a_keyed_merge_combines_only_the_rows_that_match_a_change(table, frame):
+    table.replace(frame((MONDAY, 1), (MONDAY, 2), (MONDAY, 2), (TUESDAY, 1)))
+    table.merge(frame((MONDAY, 1)), lambda rows: add_up(rows).selectExpr("day", "-units AS units"), keys=["day", "units"])
+    assert rows_of(table.read()) == [(MONDAY, -2), (MONDAY, 2), (MONDAY, 2), (TUESDAY, 1)]
+
+
+def test_retention_deletes_only_what_the_same_run_wrote_and_replaced(spark, table, frame, tmp_path):
+    earlier_run = set(tmp_path.rglob("*.parquet"))
+    running = StoredTable(spark, table.log.path, partition_by="day", keep_versions=1)
+    running.merge(frame((MONDAY, 10), (TUESDAY, 10)), add_up)
+    for _ in range(3):
+        last_but_one = running.read()
+        running.merge(frame((MONDAY, 10)), add_up)
+    assert rows_of(running.read()) == [(None, 3), (MONDAY, 41), (TUESDAY, 12)]
+    assert (MONDAY, 31) in rows_of(last_but_one)
+    assert earlier_run < set(tmp_path.rglob("*.parquet"))
+    assert len(list(tmp_path.rglob(f"day={MONDAY}"))) == 3
+
+
+def test_a_lookup_reads_only_the_key_ranges_that_it_touches(spark):
+    ranges = KeyRanges(spark.range(1000).selectExpr("id * id * id AS key"), "key", rows_per_range=100)
+    part = ranges.around(literal_frame(spark, [(8,), (999**3,)], "key bigint"))
+    assert {(8,), (999**3,)} < set(rows_of(part))
+    assert len(part.inputFiles()) == 2 and part.count() < 250
 
 
 def test_materialized_frames_lie_in_the_shared_folder(spark, frame):

@@ -3,12 +3,14 @@ from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import arrow_table, assert_same_table, rows_of, run_sql, stopped, write_tables
+from tillcast.functions.dates import DayRange
 from tillcast.operators.customers import LABEL_RULES
 from tillcast.plans.inputs import ORDER_CUTOFF, read_order_tables
 from tillcast.sources.literals import literal_frame
@@ -17,7 +19,7 @@ from tillcast.sources.streams import read_stream
 from tillcast.streaming import replays, replays_sql
 from tillcast.streaming.orders import order_labels_job
 from tillcast.streaming.runtime import BatchLog, combine_within_tasks, latest_by
-from tillcast.streaming.sales import feed_upsert_job, item_daily_job
+from tillcast.streaming.sales import feed_upsert_job, forecast_error_job, item_daily_job
 
 DAY = date(2017, 8, 1)
 
@@ -73,6 +75,27 @@ def test_item_totals_are_current_after_each_batch_and_ignore_late_copies(spark,
     assert rows_of(job.catch_up()) == [(10, DAY, 2, pytest.approx(math.log(4)), 1)]
 
 
+def test_the_first_start_fixes_the_number_of_state_partitions(spark, tmp_path):
+    sales = Inbox(spark, tmp_path, "daily_sales")
+    sales.deliver((1, DAY, 1, 10, 3.0, True))
+    item_daily_job(sales.stream, f"{tmp_path}/job").catch_up(state_partitions=3)
+    assert sorted(path.name for path in tmp_path.glob("job/checkpoint/state/0/[0-9]")) == ["0", "1", "2"]
+
+
+def test_a_batch_of_sales_reads_only_the_forecast_of_its_dates(spark, tmp_path):
+    days = DayRange(DAY, date(2017, 8, 2))
+    forecast = StoredTable(spark, f"{tmp_path}/forecast", partition_by="sale_date")
+    schema = "sale_date date, store_nbr bigint, item_nbr bigint, weight double, predicted_log double"
+    forecast.replace(literal_frame(spark, [(day, 1, 10, 1.0, 2.0) for day in (days.first, days.last)], schema))
+    sales = Inbox(spark, tmp_path, "daily_sales")
+    sales.deliver((1, DAY, 1, 10, math.expm1(0.5), True))
+    job = forecast_error_job(sales.stream, forecast, days, f"{tmp_path}/job")
+    with mock.patch.object(forecast, "read", wraps=forecast.read) as read:
+        job.start(state_partitions=1, availableNow=True).awaitTermination()
+    read.assert_called_once_with([DAY])
+    assert rows_of(job.result()) == [(days.first, 1, pytest.approx(1.5)), (days.last, 0, 2.0)]
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     sales = Inbox(spark, tmp_path, "daily_sales")
     for store in range(4):

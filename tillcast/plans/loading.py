@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.profiles import reconcile_tables
+from tillcast.operators.series import SALE_KEYS
 from tillcast.session import side_by_side
 from tillcast.sources.csv_files import read_csv, write_csv
+from tillcast.sources.editions import publish_folder
 from tillcast.sources.feed import (
     HARMLESS,
     SALE_COLUMNS,
@@ -17,7 +19,6 @@ from tillcast.sources.feed import (
     parse_feed,
     rejected_lines,
     valid_sales,
-    with_sale_month,
 )
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import GROCERY_TABLES, SCHEMAS, read_table, table_path
@@ -43,10 +44,12 @@ def load_csv_tables(
     """Create typed tables in ``data_dir`` from one CSV folder each, and describe what was loaded, column by column.
 
     ``headings`` gives what the files call a column, where that is not its name, such as ``{"sale_date": "date"}``.
+    Running the load again, also after a stop, replaces the tables that it made before.
     """
 
     def load(name: str) -> None:
-        read_csv(spark, f"{csv_dir}/{name}", SCHEMAS[name], headings).write.parquet(table_path(data_dir, name))
+        rows = read_csv(spark, f"{csv_dir}/{name}", SCHEMAS[name], headings)
+        publish_folder(spark, table_path(data_dir, name), rows.write.parquet)
 
     side_by_side(spark, [partial(load, name) for name in tables])
     return reconcile_tables({name: read_table(spark, data_dir, name) for name in tables})
@@ -73,18 +76,20 @@ def sales_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | N
 def sales_feed_upsert(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
     """Merge the feed's late rows and corrections into a stored copy of the sales, which the first run creates.
 
+    Only the days that the feed touches are rewritten, and only the rows that it changes are compared.
     Each row remembers the line that it came from, so neither the same feed nor an older one can change it again.
     ``origin`` tells whether a row was ``kept``, ``updated`` or ``inserted``.
     """
-    table = StoredTable(spark, table_dir or new_folder(spark, "sales"), partition_by="sale_month")
+    table = StoredTable(spark, table_dir or new_folder(spark, "sales"), partition_by="sale_date")
     if not table.exists():
         unversioned = {"line_id": F.lit(None).cast("bigint"), "received_at": F.lit(None).cast("timestamp_ntz")}
         original = read_table(spark, data_dir, "daily_sales").distinct().withColumns(unversioned)
-        table.replace(with_sale_month(original).withColumn("in_original", F.lit(True)))
+        table.replace(original.withColumn("in_original", F.lit(True)))
     changes = materialize(valid_sales(parse_feed(read_table(spark, data_dir, "sales_feed"))), "feed_sales")
     table.merge(
-        with_sale_month(changes).withColumn("in_original", F.lit(False)),
+        changes.withColumn("in_original", F.lit(False)),
         lambda versions: newest_versions(versions, F.bool_or("in_original").alias("in_original")),
+        keys=SALE_KEYS,
     )
     origin = F.when(F.col("line_id").isNull(), "kept").when(F.col("in_original"), "updated").otherwise("inserted")
     return table.read().select(*SALE_COLUMNS, origin.alias("origin"))

@@ -2,11 +2,12 @@
 
 Spark's overwrite modes delete the old files before the new ones are in place, so a job that stops at the wrong moment
 loses rows. Here each write goes to a folder of its own, and becomes visible when a small numbered record that points to
-it is renamed into ``_commits``. Nothing is ever deleted or changed in place.
+it is renamed into ``_commits``. Nothing is ever changed in place.
 """
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -35,6 +36,23 @@ class CommitLog:
         root = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(root).toString()
+        self._own_folders: set[str] = set()
+
+    def write_folder(self, base: Commit) -> str:
+        """A fresh folder name for the write that will follow ``base``."""
+        folder = f"write={base.number + 1:012d}-{uuid.uuid4().hex[:8]}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, places: Iterable[str]) -> None:
+        """Delete those of the places that lie in write folders which this object made. All others stay."""
+        places = set(places)
+        for folder in self._own_folders & {place.split("/")[0] for place in places}:
+            parts = {f"{folder}/{name}" for name in self.subfolders(folder)}
+            if parts <= places:
+                self._own_folders.remove(folder)
+            for part in [folder] if parts <= places else parts & places:
+                self._fs.delete(self._path(part), True)
 
     def latest(self) -> Commit:
         """The newest record, or an empty one numbered 0 if nothing was published yet."""
@@ -73,8 +91,3 @@ class CommitLog:
 
     def _path(self, relative: str) -> Any:
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{relative}")
-
-
-def write_folder(base: Commit) -> str:
-    """A fresh folder name for the write that will follow ``base``."""
-    return f"write={base.number + 1:012d}-{uuid.uuid4().hex[:8]}"

@@ -61,13 +61,8 @@ def rejected_lines(parsed: DataFrame, statuses: Sequence[str] = BROKEN) -> DataF
     )
 
 
-def with_sale_month(sales: DataFrame) -> DataFrame:
-    """Add the column that divides a stored sales table. Corrections are recent, so a merge rewrites few months."""
-    return sales.withColumn("sale_month", F.trunc("sale_date", "month"))
-
-
 def newest_versions(versions: DataFrame, *extra: Column) -> DataFrame:
     """One whole version per date, store and item: the last received, then the highest line; null loses to any."""
-    keys = ("sale_month", "sale_date", "store_nbr", "item_nbr")
+    keys = ("sale_date", "store_nbr", "item_nbr")
     newest = F.max(F.struct("received_at", "line_id", "row_id", "unit_sales", "onpromotion")).alias("_newest")
     return versions.groupBy(*keys).agg(newest, *extra).select("*", "_newest.*").drop("_newest")

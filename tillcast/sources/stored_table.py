@@ -1,6 +1,7 @@
 """Parquet tables that restartable jobs keep up to date."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 from urllib.parse import unquote
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.commits import Commit, CommitLog, write_folder
+from tillcast.sources.commits import Commit, CommitLog
 
 Properties = Mapping[str, Any] | None
 
@@ -22,13 +23,25 @@ class StoredTable:
 
     ``properties`` are saved in the same step as the rows, so a job can record how far it got. The dividing column
     should have few values, such as dates or cutoffs. A table takes one writer at a time.
+
+    With ``keep_versions``, files that this very object wrote are deleted once that many further writes have followed
+    the one that replaced them, which bounds the space that a long-running job takes. Files of other runs always stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rows_per_file: int = 0) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rows_per_file: int = 0,
+        keep_versions: int | None = None,
+    ) -> None:
         self.spark = spark
         self.partition_by = partition_by
         self.write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        self.keep_versions = keep_versions
         self.log = CommitLog(spark, path)
+        self._replaced: deque[list[str]] = deque()
 
     def exists(self) -> bool:
         return self.log.latest().number > 0
@@ -44,12 +57,15 @@ class StoredTable:
         """Where the files of an undivided table lie now, for tools that read plain Parquet."""
         return f"{self.log.path}/{self.log.latest().folders['']}"
 
-    def read(self) -> DataFrame:
-        """The rows as of now. The frame stays valid whatever is written later."""
+    def read(self, values: Iterable[Any] | None = None) -> DataFrame:
+        """The rows as of now, or only those of the partitions named in ``values``, without listing the others.
+
+        The frame stays valid through later writes, as many as ``keep_versions`` allows.
+        """
         commit = self.log.latest()
         if not commit.number:
             raise FileNotFoundError(f"No table has been written to {self.log.path}.")
-        return self._read(commit, commit.folders)
+        return self._read(commit, commit.folders if values is None else map(_partition_text, values))
 
     def replace(self, frame: DataFrame, properties: Properties = None) -> None:
         """Make ``frame`` the whole table."""
@@ -61,16 +77,28 @@ class StoredTable:
         self._write(self.log.latest(), frame, map(_partition_text, values), properties)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], properties: Properties = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        properties: Properties = None,
+        keys: Sequence[str] = (),
     ) -> None:
-        """Rewrite only the partitions that ``changes`` touches, as ``combine`` of their rows and the changes."""
+        """Rewrite only the partitions that ``changes`` touches, as ``combine`` of their rows and the changes.
+
+        With ``keys``, which must not be null, stored rows that match no change are copied without being combined.
+        """
         base = self.log.latest()
-        touched = []
-        if base.folders:
-            value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-            touched = [row[0] for row in changes.select(value).distinct().collect()]
-            changes = self._read(base, touched).unionByName(changes)
-        self._write(base, self._gathered(combine(changes)), touched, properties)
+        if not base.folders:
+            self._write(base, self._gathered(combine(changes)), [], properties)
+            return
+        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        touched = [row[0] for row in changes.select(value).distinct().collect()]
+        stored = self._read(base, touched)
+        matched = stored.join(changes, list(keys), "left_semi") if keys else stored
+        merged = self._gathered(combine(matched.unionByName(changes)))
+        if keys:
+            merged = merged.unionByName(stored.join(changes, list(keys), "left_anti"))
+        self._write(base, merged, touched, properties)
 
     def _gathered(self, frame: DataFrame) -> DataFrame:
         """Rebalancing gives few files per partition, yet still splits a very large partition over many tasks."""
@@ -82,7 +110,7 @@ class StoredTable:
         return self.spark.read.schema(schema).option("basePath", self.log.path).parquet(*folders).select(schema.names)
 
     def _write(self, base: Commit, frame: DataFrame, dropped: Iterable[str], properties: Properties) -> None:
-        folder = write_folder(base)
+        folder = self.log.write_folder(base)
         frame.write.options(**self.write_options).parquet(f"{self.log.path}/{folder}", partitionBy=self.partition_by)
         written = {"": folder}
         if self.partition_by:
@@ -92,6 +120,10 @@ class StoredTable:
         self.log.publish(
             Commit(base.number + 1, frame.schema.jsonValue(), kept | written, {**base.properties, **(properties or {})})
         )
+        if self.keep_versions is not None:
+            self._replaced.append([place for value, place in base.folders.items() if value in dropped | set(written)])
+            if len(self._replaced) > self.keep_versions:
+                self.log.discard(self._replaced.popleft())
 
 
 def _partition_text(value: Any) -> str:

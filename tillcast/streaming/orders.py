@@ -16,31 +16,38 @@ from tillcast.operators.customers import (
 from tillcast.operators.joins import salted_join
 from tillcast.operators.labels import MONEY_TOTAL, ORDER_LABEL_KEYS, labelled, sum_labels
 from tillcast.operators.net_sales import MonthWindows, order_charges, window_sums
-from tillcast.sources.workspace import materialize
+from tillcast.sources.key_ranges import KeyRanges
 from tillcast.streaming.runtime import StreamJob, combine_within_tasks, logged_job
 
 ORDER_COLUMNS = ("order_id", "doctor_id", "date_invoiced")
 
 
 def net_sales_job(
-    tables: OrderTables, cutoff: datetime, rules: OrderRules, windows: MonthWindows, folder: str
+    tables: OrderTables,
+    cutoff: datetime,
+    rules: OrderRules,
+    windows: MonthWindows,
+    folder: str,
+    orders_per_range: int = 2_000_000,
 ) -> StreamJob:
     """Keep the past net-sales windows current while ``tables.lines`` streams in and the other tables stand still.
 
-    Sums add up, so the job needs no state: each batch stores its own sums, worked out by the batch operators.
+    Sums add up, so the job needs no state: each batch stores its own sums, worked out by the batch operators. The
+    orders are stored in ranges of their ids, and a batch reads only the ranges that its lines point to.
     """
     windows = replace(windows, future=())
     columns = windows.past_columns()
-    orders = materialize(customer_orders(tables, cutoff, rules).select(*ORDER_COLUMNS), "customer_orders")
+    orders = KeyRanges(customer_orders(tables, cutoff, rules).select(*ORDER_COLUMNS), "order_id", orders_per_range)
 
     def batch_sums(lines: DataFrame) -> DataFrame:
-        charges = order_charges(orders, qualifying_lines(tables._replace(lines=lines), rules))
+        charges = order_charges(orders.around(lines), qualifying_lines(tables._replace(lines=lines), rules))
         return window_sums(charges, [cutoff], windows).select("doctor_id", *columns)
 
     def add_up(sums: DataFrame) -> DataFrame:
         return sums.groupBy("doctor_id").agg(*[F.sum(name).cast(MONEY_TOTAL).alias(name) for name in columns])
 
-    return logged_job(tables.lines, "append", folder, add_up, prepare=batch_sums)
+    lines = tables.lines.select("order_id", "product_id", "transaction_type", "total_charge")
+    return logged_job(lines, "append", folder, add_up, prepare=batch_sums)
 
 
 def order_labels_job(

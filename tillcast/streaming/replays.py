@@ -39,12 +39,17 @@ def stream_feed_upsert(
 
 
 def stream_item_daily(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
+    job_dir: str | None = None,
 ) -> DataFrame:
     """Keep each item's daily number of stores, log sales and promotions current."""
     job_dir = job_dir or new_folder(spark, "item_daily")
     sales = replay_table(spark, data_dir, "daily_sales", batches, job_dir)
-    return item_daily_job(sales, job_dir).catch_up()
+    return item_daily_job(sales, job_dir).catch_up(state_partitions)
 
 
 def stream_series_features(
@@ -53,12 +58,13 @@ def stream_series_features(
     *,
     period: DayRange = SALES_PERIOD,
     batches: int = BATCHES,
+    state_partitions: int | None = None,
     job_dir: str | None = None,
 ) -> DataFrame:
     """Keep each series' features for the next forecast current."""
     job_dir = job_dir or new_folder(spark, "series_features")
     sales = replay_table(spark, data_dir, "daily_sales", batches, job_dir)
-    return series_features_job(sales, period, job_dir).catch_up()
+    return series_features_job(sales, period, job_dir).catch_up(state_partitions)
 
 
 def stream_forecast_error(
@@ -68,16 +74,18 @@ def stream_forecast_error(
     cutoff: date = VALIDATION_CUTOFF,
     period: DayRange = SALES_PERIOD,
     batches: int = BATCHES,
+    state_partitions: int | None = None,
     job_dir: str | None = None,
 ) -> DataFrame:
     """Store the weekday baseline for a cutoff, then track its error for each day as the actual sales arrive."""
     job_dir = job_dir or new_folder(spark, "forecast_error")
-    forecast = StoredTable(spark, f"{job_dir}/forecast")
+    forecast = StoredTable(spark, f"{job_dir}/forecast", partition_by="sale_date")
     if not forecast.exists():
         days = read_baselines(spark, data_dir, period, [cutoff], ITEMS, predicted_log="weekday_4")
         forecast.replace(days.select(*SALE_KEYS, "weight", "predicted_log"))
     sales = replay_table(spark, data_dir, "daily_sales", batches, job_dir)
-    return forecast_error_job(sales, forecast.read(), DayRange.starting(cutoff, HORIZON_DAYS), job_dir).catch_up()
+    job = forecast_error_job(sales, forecast, DayRange.starting(cutoff, HORIZON_DAYS), job_dir)
+    return job.catch_up(state_partitions)
 
 
 def stream_net_sales(
@@ -103,6 +111,7 @@ def stream_order_labels(
     cutoff: datetime = ORDER_CUTOFF,
     rules: OrderRules = LABEL_RULES,
     batches: int = BATCHES,
+    state_partitions: int | None = None,
     job_dir: str | None = None,
 ) -> DataFrame:
     """Build order labels from a stream of orders and a stream of lines, whichever arrives first."""
@@ -111,4 +120,4 @@ def stream_order_labels(
         orders=replay_table(spark, data_dir, "lab_orders", batches, job_dir),
         lines=replay_table(spark, data_dir, "lab_order_lines", batches, job_dir),
     )
-    return order_labels_job(tables, cutoff, rules, job_dir).catch_up()
+    return order_labels_job(tables, cutoff, rules, job_dir).catch_up(state_partitions)

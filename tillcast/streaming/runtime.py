@@ -27,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# For how many more batches a running job keeps the files that it has replaced, so that readers can finish.
+KEPT_VERSIONS = 20
+
 # How many Arrow batches, of 10,000 rows by default, a task holds in memory to combine.
 BATCHES_COMBINED = 100
 
@@ -46,22 +49,26 @@ class StreamJob:
     write_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start the query; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start the query; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        The first start fixes ``state_partitions`` for good, so size it for the state that the job will come to hold.
+        It defaults to the session's shuffle partitions if those are set, and otherwise to one per core.
+        """
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write_batch)
         )
         spark = self.stream.sparkSession
-        # State partitions are never coalesced, so unless told otherwise take one per core rather than Spark's 200.
-        partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
-        with _STARTING, session_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: partitions}):
+        by_default = spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+        partitions = state_partitions or by_default
+        with _STARTING, session_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(partitions)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived so far, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.result()
 
 
@@ -73,7 +80,7 @@ class BatchLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Step, fold_every: int = 8) -> None:
-        self.table = StoredTable(spark, path, partition_by="batch_id")
+        self.table = StoredTable(spark, path, partition_by="batch_id", keep_versions=KEPT_VERSIONS)
         self.fold = fold
         self.fold_every = fold_every
 
@@ -107,17 +114,21 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 def logged_job(
-    stream: DataFrame, output_mode: str, folder: str, fold: Step, prepare: Step = _unchanged, finish: Step = _unchanged
+    stream: DataFrame, output_mode: str, folder: str, fold: Step, prepare: Step | None = None, finish: Step = _unchanged
 ) -> StreamJob:
-    """A job that stores ``prepare`` of each batch in a ``BatchLog``, and whose result is ``finish`` of that log."""
+    """A job that stores ``prepare`` of each batch in a ``BatchLog``, and whose result is ``finish`` of that log.
+
+    ``prepare`` may read its batch more than once.
+    """
     log = BatchLog(stream.sparkSession, f"{folder}/result", fold)
-    return StreamJob(
-        stream,
-        output_mode,
-        folder,
-        write_batch=lambda batch, batch_id: log.write(prepare(batch), batch_id),
-        result=lambda: finish(log.read()),
-    )
+
+    def write_prepared(batch: DataFrame, batch_id: int) -> None:
+        try:
+            log.write(prepare(batch.persist()), batch_id)
+        finally:
+            batch.unpersist()
+
+    return StreamJob(stream, output_mode, folder, write_prepared if prepare else log.write, lambda: finish(log.read()))
 
 
 def is_stored(table: StoredTable, batch_id: int) -> bool:

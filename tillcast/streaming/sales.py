@@ -15,10 +15,9 @@ from tillcast.sources.feed import (
     parse_feed,
     rejected_lines,
     valid_sales,
-    with_sale_month,
 )
 from tillcast.sources.stored_table import StoredTable
-from tillcast.streaming.runtime import BatchLog, StreamJob, is_stored, latest_by, logged_job
+from tillcast.streaming.runtime import KEPT_VERSIONS, BatchLog, StreamJob, is_stored, latest_by, logged_job
 
 BLOCK_KEYS = ("item_nbr", "sale_date", "store_block")
 
@@ -31,13 +30,14 @@ LIVE_FEATURES = (
 )
 
 
-def feed_upsert_job(feed: DataFrame, folder: str) -> StreamJob:
+def feed_upsert_job(feed: DataFrame, folder: str, keep_versions: int = KEPT_VERSIONS) -> StreamJob:
     """Keep the newest version of each sale in the table ``sales``, and every other line in ``quarantine``.
 
-    The table is the only state. Each batch rewrites just the months that it touches.
+    The table is the only state. Each batch rewrites just the days that it touches, and the files that it replaces
+    are kept for ``keep_versions`` more batches.
     """
     spark = feed.sparkSession
-    sales = StoredTable(spark, f"{folder}/sales", partition_by="sale_month")
+    sales = StoredTable(spark, f"{folder}/sales", partition_by="sale_date", keep_versions=keep_versions)
     quarantine = BatchLog(spark, f"{folder}/quarantine", lambda lines: lines.drop("batch_id"))
 
     def write_batch(parsed: DataFrame, batch_id: int) -> None:
@@ -46,9 +46,10 @@ def feed_upsert_job(feed: DataFrame, folder: str) -> StreamJob:
             quarantine.write(rejected_lines(parsed, (*BROKEN, *HARMLESS)), batch_id)
             if not is_stored(sales, batch_id):
                 sales.merge(
-                    with_sale_month(valid_sales(parsed)).withColumn("versions", F.lit(1)),
+                    valid_sales(parsed).withColumn("versions", F.lit(1)),
                     lambda versions: newest_versions(versions, F.sum("versions").alias("versions")),
                     {"batch_id": batch_id},
+                    keys=SALE_KEYS,
                 )
         finally:
             parsed.unpersist()
@@ -85,25 +86,27 @@ def series_features_job(sales: DataFrame, period: DayRange, folder: str) -> Stre
     return logged_job(features, "update", folder, latest_by(SERIES_KEYS))
 
 
-def forecast_error_job(sales: DataFrame, forecast: DataFrame, days: DayRange, folder: str) -> StreamJob:
+def forecast_error_job(sales: DataFrame, forecast: StoredTable, days: DayRange, folder: str) -> StreamJob:
     """Track the daily weighted error of a stored ``forecast`` for ``days``; a sale that has not arrived counts as 0.
 
     With no sales the squared error is ``forecast²``. An arriving value changes that by ``value * (value - 2 *
-    forecast)``, so the stream only has to add up those changes.
+    forecast)``, so the stream only has to add up those changes. The forecast is divided by date, and a batch reads
+    only its own dates.
     """
     value, predicted, weight = F.col("log_sales"), F.col("predicted_log"), F.col("weight")
 
     def error_changes(blocks: DataFrame) -> DataFrame:
         change = weight * value * (value - 2 * predicted)
+        dates = [row.sale_date for row in blocks.select("sale_date").distinct().collect()]
         return (
             blocks.select(*BLOCK_KEYS, F.inline("sold"))
-            .join(forecast, list(SALE_KEYS), "left")
+            .join(forecast.read(dates), list(SALE_KEYS), "left")
             .groupBy(*BLOCK_KEYS)
             .agg(F.count(predicted).alias("reported"), F.sum(change).alias("squares"))
         )
 
     def daily_errors(changes: DataFrame) -> DataFrame:
-        without_sales = forecast.select("sale_date", weight, (weight * predicted * predicted).alias("squares"))
+        without_sales = forecast.read().select("sale_date", weight, (weight * predicted * predicted).alias("squares"))
         error = F.sqrt(F.try_divide(F.greatest(F.sum("squares"), F.lit(0.0)), F.sum(weight)))
         return (
             without_sales.unionByName(changes, allowMissingColumns=True)
