@@ -37,26 +37,26 @@ def assert_beats_weekday_baseline(days, data_dir):
     return learned_error
 
 
-def assert_published(spark, path, expected, keys):
-    found = published_rows(spark, path).sort_values(keys)
+def assert_published(path, expected, keys):
+    found = published_rows(path).sort_values(keys)
     expected = expected.astype({name: str for name in expected if name == "sale_date"}).sort_values(keys)
     pd.testing.assert_frame_equal(found.reset_index(drop=True), expected.reset_index(drop=True))
 
 
 def test_baseline_jobs_publish_what_they_return(spark, small_dir, tmp_path):
     days = baselines.forecast_weekday_baseline(spark, small_dir, output_dir=str(tmp_path)).toPandas()
-    assert_published(spark, tmp_path / "forecast", days[[*SALE_KEYS, "unit_sales"]], SALE_KEYS)
+    assert_published(tmp_path / "forecast", days[[*SALE_KEYS, "unit_sales"]], SALE_KEYS)
     for share in (0.5, 1.0):
         answers = baselines.forecast_blend_submission(spark, small_dir, short_share=share, output_dir=str(tmp_path))
     answers = answers.toPandas()
     np.testing.assert_allclose(answers.unit_sales, np.expm1(answers.log_short.fillna(0)).clip(0, 900))
-    assert_published(spark, tmp_path / "submission", answers[["request_id", "unit_sales"]], ["request_id"])
+    assert_published(tmp_path / "submission", answers[["request_id", "unit_sales"]], ["request_id"])
 
 
 def test_boosted_trees_beat_the_weekday_baseline(spark, medium_dir, tmp_path):
     days = boosted.forecast_boosted_validation(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     assert_beats_weekday_baseline(days, medium_dir)
-    reported = published_rows(spark, tmp_path / "validation_mse").mse.item()
+    reported = published_rows(tmp_path / "validation_mse").mse.item()
     assert reported == pytest.approx(((days.actual_log - days.predicted_log) ** 2).mean())
 
 
@@ -64,9 +64,9 @@ def test_the_multigrain_forecast_beats_the_weekday_baseline(spark, medium_dir, t
     days = learned.forecast_multigrain_validation(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     error = assert_beats_weekday_baseline(days, medium_dir)
     np.testing.assert_allclose(days.unit_sales, np.expm1(days.predicted_log).clip(0, 1000))
-    assert published_rows(spark, tmp_path / "validation_nwrmsle").nwrmsle.item() == pytest.approx(error**0.5)
-    assert_published(spark, tmp_path / "validation_forecast", days[[*SALE_KEYS, "unit_sales"]], SALE_KEYS)
-    ahead = published_rows(spark, tmp_path / "forecast")
+    assert published_rows(tmp_path / "validation_nwrmsle").nwrmsle.item() == pytest.approx(error**0.5)
+    assert_published(tmp_path / "validation_forecast", days[[*SALE_KEYS, "unit_sales"]], SALE_KEYS)
+    ahead = published_rows(tmp_path / "forecast")
     assert (len(ahead), ahead.sale_date.min(), ahead.sale_date.max()) == (len(days), "2017-08-16", "2017-08-31")
 
 
@@ -89,10 +89,41 @@ def test_the_boosted_submission_answers_every_request(spark, awkward_dir, tmp_pa
     blended = np.expm1((answers.log_run1 + answers.log_run2) / 2).clip(0, 900).fillna(0)
     np.testing.assert_allclose(answers.unit_sales, blended)
     assert answers.unit_sales.max() == 900
-    assert_published(spark, tmp_path / "submission", answers[["request_id", "unit_sales"]], ["request_id"])
+    assert_published(tmp_path / "submission", answers[["request_id", "unit_sales"]], ["request_id"])
     for run in ("run1", "run2"):
-        assert published_rows(spark, tmp_path / run / "validation_mse").mse.item() > 0
-        assert len(published_rows(spark, tmp_path / run / "feature_importance")) == 16 * 40
+        assert published_rows(tmp_path / run / "validation_mse").mse.item() > 0
+        assert len(published_rows(tmp_path / run / "feature_importance")) == 16 * 40
+        assert published_rows(tmp_path / run / "learning_curves").is_best.sum() == 16
+
+
+def test_the_run_report_agrees_with_itself_and_with_its_submission(spark, small_dir, empty_dir, tmp_path):
+    run = boosted.BoostedRun(settings=BoostingSettings(max_rounds=6))
+    report = boosted.boosted_run_report(spark, small_dir, runs=[run], output_dir=str(tmp_path)).collect()
+    requests = run_sql(small_dir, "SELECT request_id, sale_date - DATE '2017-08-16' AS day FROM forecast_requests")
+    answers = published_rows(tmp_path / "run1" / "submission").merge(requests.to_pandas(), how="outer", validate="1:1")
+    assert sorted((row.run, row.horizon) for row in report) == [(1, day) for day in range(16)]
+    for row in report:
+        assert len(row.train_mse) == 7 and row.best_round == np.argmin(row.validation_mse)
+        assert row.gains == sorted(row.gains, reverse=True) and len(set(row.features)) == 40
+        assert 5 < sum(row.gains) / row.train_weight / (row.train_mse[0] - row.train_mse[row.best_round]) < 15
+        assert row.submitted_units == pytest.approx(answers.unit_sales[answers.day == row.horizon].sum(skipna=False))
+    assert boosted.boosted_run_report(spark, empty_dir).collect() == []
+
+
+def test_the_model_blend_takes_the_best_share_and_answers_every_request(spark, small_dir, tmp_path):
+    run = boosted.BoostedRun(settings=BoostingSettings(max_depth=3, learning_rate=0.5, max_rounds=4))
+    days = learned.forecast_model_blend(spark, small_dir, boosted_run=run, output_dir=str(tmp_path)).toPandas()
+    validation, (share,) = days[days.split == "validation"], set(days.boosted_share)
+
+    def error(share):
+        blended = share * validation.boosted_log + (1 - share) * validation.multigrain_log
+        return np.average((blended - validation.actual_log) ** 2, weights=validation.weight)
+
+    assert 0 <= share <= 1 and error(share) <= min(map(error, np.linspace(0, 1, 101))) + 1e-12
+    assert assert_beats_weekday_baseline(validation, small_dir) == pytest.approx(error(share))
+    assert published_rows(tmp_path / "blend_report").predicted_nwrmsle.item() == pytest.approx(error(share) ** 0.5)
+    answers = run_sql(small_dir, "FROM forecast_requests").to_pandas().merge(days, how="left", on=SALE_KEYS)
+    assert_published(tmp_path / "submission", answers[["request_id", "unit_sales"]].fillna(0), ["request_id"])
 
 
 def test_a_single_split_goes_to_a_sales_mean_or_to_that_very_days_promotion(spark, small_dir):

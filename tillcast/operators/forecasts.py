@@ -86,6 +86,13 @@ def blend(first: str, second: str, first_share: float | Column = 0.5) -> Column:
     return first_share * F.col(first) + (1 - first_share) * F.col(second)
 
 
+def best_share(first: str, second: str) -> Column:
+    """The share of ``first``, from 0 to 1, whose blend has the least weighted squared error; 0.5 if all shares tie."""
+    gap, weight = F.col(first) - F.col(second), F.col("weight")
+    unbounded = F.try_divide(F.sum(weight * gap * (F.col("actual_log") - F.col(second))), F.sum(weight * gap * gap))
+    return F.least(F.greatest(F.coalesce(unbounded, F.lit(0.5)), F.lit(0.0)), F.lit(1.0))
+
+
 def answer_requests(requests: DataFrame, days: DataFrame, first: str, second: str, first_share: float) -> DataFrame:
     """Give every request the two forecasts for its store, item and date, and their blend as ``unit_sales``."""
     answered = requests.join(days.select(*SALE_KEYS, first, second), list(SALE_KEYS), "left")
