@@ -104,15 +104,17 @@ def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageS
     """Count the n-grams of every whole ``text`` under its ``lang``. Rows with a null in either teach nothing."""
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     counts = labelled.mapInArrow(partial(_count_ngrams, settings), "lang string, ngram long, count long")
-    counts = materialize(counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count")), "ngram_counts")
-    found = counts.select("lang").distinct().orderBy("lang").take(settings.max_languages + 1)
-    if len(found) > settings.max_languages:
+    counts = counts.groupBy("lang", "ngram").agg(F.sum("count").cast("float").alias("count"))
+    entries = F.collect_list(F.struct(F.col("ngram").cast("int"), "count")).alias("entries")
+    learned = materialize(counts.groupBy("lang").agg(entries), "ngram_counts")
+    if learned.count() > settings.max_languages:
         raise ValueError(f"The documents are labelled with more than {settings.max_languages} languages.")
-    languages = [row.lang for row in found]
-    counts = counts.toArrow()
+    learned = learned.toArrow().sort_by("lang")
+    languages = learned["lang"].to_pylist()
     table = np.zeros((len(languages), 1 << settings.hash_bits), np.float32)
-    rows = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
-    table[rows, counts["ngram"].to_numpy()] = counts["count"].to_numpy()
+    for row, seen in zip(table, learned["entries"], strict=True):
+        ngrams, times = seen.values.flatten()
+        row[ngrams.to_numpy()] = times.to_numpy()
     # Mixing in a uniform share gives an unseen n-gram the same probability in rare and in common languages.
     table *= (1 - settings.smoothing) / table.sum(axis=1, keepdims=True)
     return LanguageModel(languages, np.log(table + settings.smoothing / table.shape[1]), settings)

@@ -34,14 +34,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
     targets = F.array(*[F.coalesce(F.avg(name), F.lit(float("nan"))) for name in columns]).alias("targets")
     texts = docs.select("doc_id", text_or_empty())
     sizes = texts.select("doc_id", F.xxhash64("text"), (F.octet_length("text") + ROW_BYTES).alias("size")).distinct()
-    drawn = (
-        sizes.groupBy("doc_id")
-        .agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
-        .join(known.groupBy("doc_id").agg(targets), "doc_id")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw", "doc_id")
-        .take(bound.documents)
-    )
+    totals = sizes.groupBy("doc_id").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+    labelled = totals.join(known.groupBy("doc_id").agg(targets), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
+    labelled = materialize(labelled, "labelled_documents")
+    # Hashes are spread evenly, so the lowest lie well within this share of their range, and tasks pass on no others.
+    share = min((2 * bound.documents + 100) / max(labelled.count(), 1), 1)
+    drawn = labelled.where(F.col("draw") <= 2.0**64 * (share - 0.5)).orderBy("draw", "doc_id").take(bound.documents)
     chosen, documents, size = [], 0, 0
     for row in drawn:
         if documents + row.texts <= bound.documents and size + row.size <= bound.text_bytes:
