@@ -14,9 +14,9 @@ from tillcast.catalog import JOBS, Job
 from tillcast.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, data_dir, result_dir = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("result_dir")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, data_dir, result_dir = jobs[options.pop("job")], options.pop("data_dir"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     result = job(build_session(options.pop("master")), data_dir, **options)
@@ -28,10 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast", description="Run a sales forecasting or order analytics job.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillcast", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,
