@@ -24,7 +24,7 @@ END_OF_DOCUMENT = 2
 BASE_LICENSES = ("cc-by", "gpl", "reserved")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, settings: SubstringDedup = SubstringDedup()) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str, *, settings: SubstringDedup = SubstringDedup()) -> DataFrame:
     """How many of each document's words repeat an earlier document, and a digest of the text that is left."""
     rewritten = remove_repeated_passages(read_table(spark, data_dir, "documents"), settings)
     return rewritten.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
@@ -50,7 +50,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document goes in as few training sequences as best fit finds."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_file)
 
@@ -62,7 +62,7 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
 
 
 def quality_scores(
-    spark: SparkSession, data_dir: str, threshold: float = 0.7, settings: QualitySettings = QualitySettings()
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.7, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
     """Every document's quality. A quarter of the documents is held out of training, to measure the accuracy on."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(4).eqNullSafe(2)
@@ -71,14 +71,14 @@ def quality_scores(
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, settings: SimHash = SimHash()) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str, *, settings: SimHash = SimHash()) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates and theirs."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), settings)
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, rule: Containment = Containment()) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str, *, rule: Containment = Containment()) -> DataFrame:
     """Whether each document contains items of the benchmark, and which."""
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     return contamination_report(docs, items, rule)
@@ -90,7 +90,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs, carry=["text_sha256"])
 
 
-def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the pages as seekable, indexed WARC files in a new folder, and list what can be read back from them."""
     streams, seekable = new_folder(spark, "gzip_streams"), output_dir or new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), streams)
@@ -101,7 +101,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def document_languages(
-    spark: SparkSession, data_dir: str, settings: LanguageSettings = LanguageSettings()
+    spark: SparkSession, data_dir: str, *, settings: LanguageSettings = LanguageSettings()
 ) -> DataFrame:
     """Every document's languages. A fifth of the documents is held out of training, to measure the accuracy on."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(5).eqNullSafe(0)
