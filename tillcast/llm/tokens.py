@@ -2,16 +2,18 @@
 
 import json
 import os
-from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillcast.llm.texts import binaries, bounds_of, members, raw_bytes, slabs
 
@@ -20,12 +22,11 @@ ID_BYTES = 4
 
 SLAB_BYTES = 4 << 20
 
-# A task forgets the words it has encoded once they take about this much memory.
-MEMO_BYTES = 96 << 20
-MEMO_ENTRY_BYTES = 128
+# A task stops remembering words once they and their ids take this much memory. The common ones come early.
+MEMO_BYTES = 48 << 20
 
-# How many words the tokenizer is handed at once.
-WORDS_AT_ONCE = 2048
+# How many new words are joined into one text for the tokenizer, which is slow to start on each text.
+WORDS_AT_ONCE = 256
 
 CLAUSE_MARKS = ".,;:!?"
 
@@ -69,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).mapInArrow(cut, PIECES)
 
 
 class Encoder:
@@ -86,44 +87,66 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition)).ravel()
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end, and the bounds of each text among them."""
         data, text_bounds = raw_bytes(texts)
+        if not self._cuts.any():
+            return self._tokenized(data, text_bounds)
         edges = np.zeros(len(data) + 1, bool)
-        edges[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        edges[1:-1] = self._may_cut(data[:-1], data[1:])
         edges[text_bounds] = True
         word_bounds = np.flatnonzero(edges)
         words = binaries(data, word_bounds).dictionary_encode()
-        ids, id_bounds = raw_bytes(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        ids, id_bounds = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view("<u4"), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_BYTES
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = [word for word in words if word not in self._memo]
-        for at in range(0, len(unknown), WORDS_AT_ONCE):
-            some = unknown[at : at + WORDS_AT_ONCE]
-            spelled = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            packed = [array("I", encoding.ids).tobytes() for encoding in encodings]
-            self._memo.update(zip(some, packed, strict=True))
-            self._memo_bytes += sum(map(len, some)) + sum(map(len, packed)) + MEMO_ENTRY_BYTES * len(some)
-        return pa.array([self._memo[word] for word in words], pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy()
+        new_words = words.filter(places < 0)
+        all_ids = pa.concat_arrays([self._known_ids, self._new_ids(new_words)])
+        places = np.where(places < 0, len(self._known_ids) + np.cumsum(places < 0) - 1, places)
+        if self._known_words.nbytes + new_words.nbytes + all_ids.nbytes <= MEMO_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
+        return all_ids.take(places)
+
+    def _new_ids(self, words: pa.Array) -> pa.Array:
+        """Join words wherever they could be cut again, and share the ids out by the bytes that each stands for."""
+        data, bounds = raw_bytes(words)
+        apart = np.ones(len(bounds), bool)
+        apart[1:-1] = ~self._may_cut(data[bounds[1:-1] - 1], data[bounds[1:-1]])
+        apart[::WORDS_AT_ONCE] = True
+        ids, _ = self._tokenized(data, bounds[apart])
+        return binaries(ids.view(np.uint8), ID_BYTES * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _tokenized(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = (data[start:end].tobytes().decode() for start, end in pairwise(bounds))
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(list(map(len, ids)))
+
+    def _may_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._cuts[before.astype(np.uint16) << 8 | after]
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
     """For each pair of neighbouring bytes, whether cutting a text between them leaves its ids unchanged."""
+
+    def within_a_word(token: dict) -> bool:
+        plain = token["content"].isascii() and not set(token["content"]) & {*whitespace, *CLAUSE_MARKS}
+        return plain and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+
     cuts = np.zeros((256, 256), bool)
-    splitter = definition["pre_tokenizer"] or {}
-    by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    added_across_words = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {*whitespace, *CLAUSE_MARKS}
-        for token in definition["added_tokens"]
-    )
-    if by_words and not added_across_words and not definition["normalizer"]:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if (
+        {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
+        and not (definition["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(map(within_a_word, definition["added_tokens"]))
+    ):
         word_ends = [*(ascii_letters + digits + punctuation).encode(), *set(range(0x80, 0xC0)) - WIDE_SPACE_ENDS]
         cuts[np.ix_(word_ends, list(whitespace.encode()))] = True
         cuts[np.ix_(list((ascii_letters + digits).encode()), list(CLAUSE_MARKS.encode()))] = True
