@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import published_rows, rows_of, stopped
+from tests.helpers import physical_plan, published_rows, rows_of, stopped
 from tillcast.session import session_settings
 from tillcast.sources.commits import Commit, ConcurrentWriteError
 from tillcast.sources.csv_files import publish_csv
@@ -134,7 +134,8 @@ def test_a_lookup_reads_only_the_key_ranges_that_it_touches(spark):
     ranges = KeyRanges(spark.range(1000).selectExpr("id * id * id AS key"), "key", rows_per_range=100)
     part = ranges.around(literal_frame(spark, [(8,), (999**3,)], "key bigint"))
     assert {(8,), (999**3,)} < set(rows_of(part))
-    assert len(part.inputFiles()) == 2 and part.count() < 250
+    assert len(set(rows_of(part.select(F.input_file_name())))) == 2 and part.count() < 250
+    assert "PartitionFilters: [key_range" in physical_plan(part)
 
 
 def test_materialized_frames_lie_in_the_shared_folder(spark, frame):

@@ -6,7 +6,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.workspace import materialize, new_folder
 
 MOST_RANGES = 10_000
@@ -20,13 +19,14 @@ class KeyRanges:
         count = min(math.ceil(rows.count() / rows_per_range), MOST_RANGES)
         bounds = rows.approxQuantile(key, [part / count for part in range(count)], 0.1 / count) if count else [0.0]
         self._ranger = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol=key, outputCol="_range")
-        self._table = StoredTable(rows.sparkSession, new_folder(rows.sparkSession, "key_ranges"), "key_range")
-        self._table.replace(self._ranged(rows))
+        ranged, folder = self._ranged(rows), new_folder(rows.sparkSession, "key_ranges")
+        ranged.hint("rebalance", "key_range").write.parquet(folder, partitionBy="key_range")
+        self._rows = rows.sparkSession.read.schema(ranged.schema).parquet(folder)
 
     def around(self, wanted: DataFrame) -> DataFrame:
         """The rows of just those ranges in which a key of ``wanted`` falls."""
         ranges = [row.key_range for row in self._ranged(wanted).select("key_range").distinct().collect()]
-        return self._table.read(ranges).drop("key_range")
+        return self._rows.where(F.col("key_range").isin(ranges)).drop("key_range")
 
     def _ranged(self, rows: DataFrame) -> DataFrame:
         return self._ranger.transform(rows).withColumn("key_range", F.col("_range").cast("int")).drop("_range")
