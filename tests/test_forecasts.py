@@ -13,14 +13,15 @@ from tests.helpers import published_rows, run_sql, write_tables
 from tillcast.models.boosting import BoostingSettings
 from tillcast.models.neural import NetworkSettings
 from tillcast.models.store import load_models
-from tillcast.plans import baselines, boosted, learned, net_sales
+from tillcast.operators.frames import BASIC_LAYOUT
+from tillcast.plans import baselines, boosted, learned, net_sales, training
 from tillcast.plans.baselines_sql import VALIDATION_DAYS
 from tillcast.plans.net_sales_sql import NET_SALES_BACKFILL
 
 SALE_KEYS = ["store_nbr", "item_nbr", "sale_date"]
 
-# For tests of how the steps of a job fit together, where accuracy plays no part.
-STUMPS = BoostingSettings(max_depth=1, min_rows_per_leaf=2, max_rounds=1)
+# For tests of how the steps of a job fit together, where accuracy plays no part: one split, at full weight.
+STUMPS = BoostingSettings(max_depth=1, min_rows_per_leaf=2, learning_rate=1.0, max_rounds=1)
 
 
 def assert_beats_weekday_baseline(days, data_dir):
@@ -126,13 +127,23 @@ def test_the_model_blend_takes_the_best_share_and_answers_every_request(spark, s
     assert_published(tmp_path / "submission", answers[["request_id", "unit_sales"]].fillna(0), ["request_id"])
 
 
-def test_a_single_split_goes_to_a_sales_mean_or_to_that_very_days_promotion(spark, small_dir):
-    ranks = boosted.feature_importance(spark, small_dir, run=boosted.BoostedRun(settings=STUMPS)).toPandas()
+def test_a_single_split_goes_to_the_feature_that_trying_every_split_finds_best(spark, small_dir):
+    exhaustive = replace(STUMPS, min_rows_per_leaf=1, row_share=1.0, feature_share=1.0, max_bins=2000)
+    ranks = boosted.feature_importance(spark, small_dir, run=boosted.BoostedRun(settings=exhaustive)).toPandas()
+    train = BASIC_LAYOUT.assemble(training.training_frame_basic(spark, small_dir)).where("split = 'train'").toPandas()
+    features, targets, weights = np.stack(train.features), np.stack(train.y), train.weight.to_numpy()
+    residuals = weights[:, None] * (targets - np.average(targets, axis=0, weights=weights))
+    gains = {}
+    for name, values in zip(BASIC_LAYOUT.names, features.T, strict=True):
+        left = values <= np.unique(values)[:-1, None]
+        scale = 1 / (left @ weights) + 1 / (~left @ weights)
+        gains[name] = ((left @ residuals) ** 2 * scale[:, None]).max(axis=0, initial=0)
     assert sorted(set(ranks.horizon)) == list(range(16))
     for horizon, day in ranks.groupby("horizon"):
         assert list(day.sort_values(["gain_share", "feature"], ascending=[False, True]).place) == list(range(1, 41))
         assert sorted(day.gain_share) == [0] * 39 + [1]
-        assert day.feature[day.place == 1].str.fullmatch(f"mean_.*|promo_{horizon}").item()
+        best = max(by_day[horizon] for by_day in gains.values())
+        assert gains[day.feature[day.place == 1].item()][horizon] == pytest.approx(best)
 
 
 def test_the_learning_curve_marks_the_round_whose_model_is_saved(spark, small_dir, tmp_path):
