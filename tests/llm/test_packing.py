@@ -46,7 +46,7 @@ def assert_well_packed(packed, capacity):
 
 
 def lengths_frame(spark, lengths):
-    pieces = documents(spark, enumerate(lengths), "doc_id long, tokens long")
+    pieces = documents(spark, enumerate(lengths), "doc_id long, tokens long").selectExpr("*", "map(1, 2) AS tags")
     return pieces.drop("length").withColumnRenamed("tokens", "length")
 
 

@@ -54,7 +54,10 @@ def exact_duplicates(docs: DataFrame, carry: Sequence[str] = (), prefix: int = P
 
 
 def drop_exact_duplicates(docs: DataFrame, prefix: int = PREFIX_CHARACTERS) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, with all their columns. Only likely copies are shuffled."""
+    """The rows that ``exact_duplicates`` keeps, with all their columns. Only likely copies are shuffled.
+
+    Of rows that tie in both text and id, any one stays.
+    """
     rows = _refined(docs, prefix)
     winners = rows.where("may_match").groupBy(_full_hash()).agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
     return rows.where("NOT may_match").select("row").union(winners.select("row")).select("row.*")

@@ -22,6 +22,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.sieve import whole_rows
 from tillcast.sources.literals import literal_frame
 from tillcast.sources.workspace import materialize
 
@@ -38,11 +39,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     from 0 and filled without holes. Pieces of one length are taken in the order of a hash of their columns, so the
     result does not depend on the partitioning. Repeated rows are each placed. An empty table gives an empty result.
     """
-    row = F.struct("*")
-    numbered = pieces.drop("sequence_id", "offset").select(
-        row.alias("row"), F.xxhash64(row).alias("tie"), F.monotonically_increasing_id().alias("id")
-    )
-    numbered = materialize(numbered, "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    hashable = [pieces[f"`{name}`"] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
+    numbered = materialize(whole_rows(pieces, tie=F.xxhash64(*hashable), id=F.monotonically_increasing_id()), "pieces")
     entries = numbered.selectExpr("true AS is_piece", "CAST(row.length AS long) AS size", "tie", "id")
     placed = literal_frame(pieces.sparkSession, [], "id long, sequence_id long, offset long")
     opened = 0

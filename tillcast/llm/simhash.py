@@ -71,7 +71,10 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row of each group, with all its columns: that with the smallest id, then the smallest ``row_hash``."""
+    """One row of each group, with all its columns: that with the smallest id, then the smallest ``row_hash``.
+
+    A null id loses to any other. Of rows that tie in both text and id, any one stays.
+    """
     keys = [F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("identity"), "row_hash"]
     linked = near_duplicates(docs, settings).where("group_size > 1")
     first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("first")
