@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
@@ -12,7 +13,7 @@ from tillcast.sources.csv_files import publish_csv
 from tillcast.sources.key_ranges import KeyRanges
 from tillcast.sources.literals import literal_frame
 from tillcast.sources.stored_table import StoredTable
-from tillcast.sources.workspace import materialize, shared_root
+from tillcast.sources.workspace import materialize, rolling_checkpoint, shared_root
 
 MONDAY, TUESDAY = date(2017, 1, 2), date(2017, 1, 3)
 
@@ -113,7 +114,8 @@ def test_a_folder_that_is_no_edition_is_left_alone(tmp_path, frame):
 
 def test_a_keyed_merge_combines_only_the_rows_that_match_a_change(table, frame):
     table.replace(frame((MONDAY, 1), (MONDAY, 2), (MONDAY, 2), (TUESDAY, 1)))
-    table.merge(frame((MONDAY, 1)), lambda rows: add_up(rows).selectExpr("day", "-units AS units"), keys=["day", "units"])
+    keys = ["day", "units"]
+    table.merge(frame((MONDAY, 1)), lambda rows: add_up(rows).selectExpr("day", "-units AS units"), keys=keys)
     assert rows_of(table.read()) == [(MONDAY, -2), (MONDAY, 2), (MONDAY, 2), (TUESDAY, 1)]
 
 
@@ -144,6 +146,19 @@ def test_materialized_frames_lie_in_the_shared_folder(spark, frame):
     assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_rolling_checkpoint_keeps_only_its_latest_step(spark, frame):
+    def saved():
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+    shared_root(spark)
+    others, rows = saved(), frame((MONDAY, 1))
+    with rolling_checkpoint(spark) as checkpoint:
+        for _ in range(3):
+            rows = checkpoint(rows.withColumn("units", F.col("units") * 2))
+        assert rows_of(rows) == [(MONDAY, 8)] and len(saved() - others) == 1
+    assert saved() == others
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=mock.Mock())

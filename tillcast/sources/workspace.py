@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage by saving whole rows in the shared folder, which beats Parquet for rows of long arrays."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``checkpoint`` for loops: each call deletes the files that the one before it wrote, and the end the last."""
+    written = []
+
+    def discard(keep: int) -> None:
+        while len(written) > keep:
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def advance(frame: DataFrame) -> DataFrame:
+        saved = checkpoint(frame)
+        written.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        discard(keep=1)
+        return saved
+
+    try:
+        yield advance
+    finally:
+        discard(keep=0)
