@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.texts import SPACE, binaries, members, mix, raw_bytes, run_bounds, slabs, split_words
+from tillcast.llm.texts import SPACE, binaries, members, mix, run_bounds, slabs, split_words
 from tillcast.llm.training import SampleBound, labelled_sample, lbfgs, sigmoid
 
 WORD_BYTES = bytes(code if code > 127 or chr(code) in ascii_letters + digits else SPACE for code in range(256)).lower()
@@ -24,12 +24,17 @@ WORD_BYTES = bytes(code if code > 127 or chr(code) in ascii_letters + digits els
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """Terms are whole words and their first ``stem_bytes``, hashed. Each model keeps the ``terms`` that tell most."""
+    """Terms are whole words and their first ``stem_bytes``, hashed. Each model keeps the ``terms`` that tell most.
+
+    A term must have ``least_evidence`` and raise the odds ``least_odds_ratio`` times. In a large sample, evidence
+    alone would admit every common word of a language or a topic in which a category is somewhat more frequent.
+    """
 
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
     hash_bits: int = 22
     terms: int = 2000
     least_evidence: float = 15.0
+    least_odds_ratio: float = 4.0
     folds: int = 4
     prior_strength: float = 0.2
     sample: SampleBound = SampleBound()
@@ -47,7 +52,9 @@ class Terms(NamedTuple):
 
     def among(self, chosen: np.ndarray) -> "Terms":
         """Only the pairs with one of the sorted ``chosen`` terms, which are renumbered by their place."""
-        wanted = np.isin(self.term, chosen, kind="table")
+        is_chosen = np.zeros(max(self.term.max(initial=0), chosen.max(initial=0)) + 1, bool)
+        is_chosen[chosen] = True
+        wanted = is_chosen[self.term]
         return Terms(self.text[wanted], np.searchsorted(chosen, self.term[wanted]))
 
 
@@ -106,17 +113,10 @@ def train_toxicity_chain(
             bounds = np.searchsorted(text, np.arange(len(slab) + 1)) * term.itemsize
             yield slab.drop_columns("text").append_column("terms", binaries(term.view(np.uint8), bounds))
 
-    sample = (
-        labelled_sample(docs, labels, categories, settings.sample)
-        .mapInArrow(described, "draw long, targets array<double>, terms binary")
-        .withColumn("fold", F.pmod(F.xxhash64("terms"), F.lit(settings.folds)))
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("terms", "ascending")])
-    )
-    data, bounds = raw_bytes(sample["terms"].combine_chunks())
-    present = Terms(np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds) // 4), data.view(np.int32))
-    targets = sample["targets"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
-    links = fit_chain(present, targets, sample["fold"].to_numpy(), settings)
+    sample = labelled_sample(docs, labels, categories, settings.sample)
+    sample = sample.mapInArrow(described, "draw long, targets array<double>, terms binary")
+    present, targets, hashes = _collected(sample, len(categories))
+    links = fit_chain(present, targets, hashes % settings.folds, settings)
     return ToxicityChain(dict(zip(categories, links, strict=True)), settings)
 
 
@@ -148,6 +148,17 @@ def fit_chain(present: Terms, targets: np.ndarray, folds: np.ndarray, settings:
     return links
 
 
+def _collected(sample: DataFrame, categories: int) -> tuple[Terms, np.ndarray, np.ndarray]:
+    """The sample's terms, targets and hashes of terms, in a fixed order. The terms are copied only once."""
+    table = sample.withColumn("hash", F.xxhash64("terms")).toArrow()
+    hashes = table["hash"].to_numpy()
+    order = np.lexsort([hashes, table["draw"].to_numpy()])
+    terms = [np.frombuffer(table["terms"][row].as_buffer(), np.int32) for row in order]
+    text = np.repeat(np.arange(len(terms), dtype=np.int32), list(map(len, terms)))
+    targets = table["targets"].combine_chunks().flatten().to_numpy().reshape(-1, categories)
+    return Terms(text, np.concatenate([np.empty(0, np.int32), *terms])), targets[order], hashes[order]
+
+
 def _fit_link(present: Terms, earlier: np.ndarray, target: np.ndarray, settings: ChainSettings) -> Link:
     """Ridge-penalised logistic regression on the texts whose target is not NaN."""
     labelled, target = ~np.isnan(target), np.nan_to_num(target)
@@ -168,12 +179,14 @@ def _fit_link(present: Terms, earlier: np.ndarray, target: np.ndarray, settings:
 def _telling_terms(present: Terms, labelled: np.ndarray, positive: np.ndarray, settings: ChainSettings) -> np.ndarray:
     """The terms that positive texts hold most clearly more often than others, by a likelihood-ratio test."""
     terms, hits = np.unique(present.term[positive[present.text]], return_counts=True)
-    uses = np.bincount(present.term[labelled[present.text]], minlength=1)
+    uses = np.zeros(1 << settings.hash_bits, np.int32)
+    np.add.at(uses, present.term[labelled[present.text]], np.int32(1))
     rate = np.clip(hits.sum() / max(uses.sum(), 1), 1e-9, 1 - 1e-9)
     uses = uses[terms]
     misses = uses - hits
     evidence = 2 * (hits * np.log(hits / (uses * rate)) + misses * np.log(np.maximum(misses, 1) / (uses * (1 - rate))))
-    telling = np.flatnonzero((hits > uses * rate) & (evidence >= settings.least_evidence))
+    strong = hits * (1 - rate) >= settings.least_odds_ratio * misses * rate
+    telling = np.flatnonzero(strong & (evidence >= settings.least_evidence))
     return np.sort(terms[telling[np.argsort(-evidence[telling], kind="stable")[: settings.terms]]])
 
 
