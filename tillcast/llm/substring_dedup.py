@@ -84,17 +84,19 @@ def remove_repeated_passages(docs: DataFrame, settings: SubstringDedup = Substri
 
     def rewrite(rows: pa.Table, answers: pa.Table) -> pa.Table:
         estimates = answers.filter(answers["shard"].is_valid())
-        return _Block(rows, settings, blocks).rewritten(estimates, answers["suspect"].drop_null().to_numpy())
+        return _Block(rows, settings, blocks).rewritten(estimates, pc.list_flatten(answers["suspects"]).to_numpy())
 
     parts = texts.groupBy("block").applyInArrow(sketch, SKETCH_PARTS)
-    estimates = parts.groupBy("shard").applyInArrow(estimate, ESTIMATES)
+    # Two passes read the estimates. Behind a shuffle of their own, they are computed only once.
+    estimates = parts.groupBy("shard").applyInArrow(estimate, ESTIMATES).repartition("block")
     seen_before = (
         texts.groupBy("block")
         .cogroup(estimates.groupBy("block"))
         .applyInArrow(suspects, SUSPECTS)
         .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("high", "low")))
         .where(F.col("first_id") < F.col("doc_id"))
-        .select("block", "suspect")
+        .groupBy("block")
+        .agg(F.collect_list("suspect").alias("suspects"))
     )
     answers = estimates.unionByName(seen_before, allowMissingColumns=True)
     rewritten = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rewrite, REWRITTEN)
