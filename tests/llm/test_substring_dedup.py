@@ -24,7 +24,7 @@ def brute_force(rows, width):
 
 
 def test_the_job_matches_its_sql(spark, medium_dir):
-    found = jobs.repeated_passages(spark, medium_dir, SubstringDedup(block_bytes=300_000)).toArrow()
+    found = jobs.repeated_passages(spark, medium_dir, settings=SubstringDedup(block_bytes=300_000)).toArrow()
     assert_same_table(found, sql_result(medium_dir, "documents", jobs_sql.REPEATED_PASSAGES))
 
 
