@@ -90,6 +90,6 @@ def test_a_lost_task_shows_nothing_and_its_retries_write_the_same_files(tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(warc, "gzip_members", lost)
         warc._normalise(*paths)
-    assert visible() == {}
+    assert [path.name for path in tmp_path.iterdir()] == ["source.gz"]
     attempts = [(warc._normalise(*paths), visible()) for _ in range(2)]
     assert attempts[0] == attempts[1] and len(visible()) == 2

@@ -6,7 +6,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -35,9 +35,14 @@ def created(path: str) -> Iterator[BinaryIO]:
     """Write a file under a hidden name of this attempt's own, and give it its real name once it is complete."""
     store, name = _located(path)
     draft = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
-    with store.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as file:
-        yield file
-    store.move(draft, name)
+    try:
+        with store.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as file:
+            yield file
+        store.move(draft, name)
+    except BaseException:
+        with suppress(OSError):
+            store.delete_file(draft)
+        raise
 
 
 def gzip_members(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
