@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.helpers import rows_of
-from tests.llm.corpus import documents, in_order, odd_rows, stored_rows
+from tests.llm.corpus import documents, in_order, odd_rows, stored, stored_rows
 from tillcast.llm import jobs, tokens
 from tillcast.llm.packing import assemble_sequences, pack_pieces
 from tillcast.llm.tokens import Encoder, default_tokenizer_file, token_pieces
@@ -68,6 +68,14 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
     assert in_order(found) == in_order((*piece[:2], piece[4]) for piece in expected_pieces(odd_rows(), 512))
 
 
+def test_training_sequences_hold_the_ids_of_their_documents(spark, tmp_path):
+    data_dir = stored(tmp_path, documents=documents(spark, [(1, "one two three"), (2, None)]))
+    (sequence,) = jobs.training_sequences(spark, data_dir, capacity=5, end_id=9).collect()
+    ids = Tokenizer.from_file(default_tokenizer_file()).encode("one two three", add_special_tokens=False).ids
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids, 9, 9]
+    assert [(piece.doc_id, piece.offset) for piece in sequence.pieces] == [(1, 0), (2, 4)]
+
+
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_gives_the_tokenizers_own_ids(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 10_000)

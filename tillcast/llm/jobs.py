@@ -1,4 +1,9 @@
-"""Each corpus operator applied to a whole table of a data folder, with a compact report as its result."""
+"""Each corpus operator applied to a whole table of a data folder, with a compact report as its result.
+
+The jobs that train a model save it if they are given a ``model_dir``, for ``saved_model_scores`` to apply elsewhere.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +11,15 @@ from pyspark.sql import functions as F
 from tillcast.llm import warc
 from tillcast.llm.decontamination import Containment, contamination_report
 from tillcast.llm.exact_dedup import exact_duplicates, normalised
-from tillcast.llm.language_id import LanguageSettings, train_language_model
+from tillcast.llm.language_id import LanguageModel, LanguageSettings, train_language_model
 from tillcast.llm.license_scan import scan_licenses
-from tillcast.llm.packing import pack_pieces
+from tillcast.llm.model_store import load_model, save_model
+from tillcast.llm.packing import assemble_sequences, pack_pieces
 from tillcast.llm.quality import QualitySettings, train_quality_model
 from tillcast.llm.simhash import SimHash, near_duplicates
 from tillcast.llm.substring_dedup import SubstringDedup, remove_repeated_passages
 from tillcast.llm.tokens import default_tokenizer_file, token_pieces
+from tillcast.llm.toxicity import ChainSettings, train_toxicity_chain
 from tillcast.llm.training import fold
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import new_folder
@@ -61,16 +68,74 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer_file: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_DOCUMENT,
+) -> DataFrame:
+    """The packed sequences themselves: each one's token ids, and the pieces of documents that they come from."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file or default_tokenizer_file(), capacity, end_id)
+    return assemble_sequences(pack_pieces(pieces, capacity))
+
+
 def quality_scores(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.7, settings: QualitySettings = QualitySettings()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.7,
+    settings: QualitySettings = QualitySettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Every document's quality. A quarter of the documents is held out of training, to measure the accuracy on."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(4).eqNullSafe(2)
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out), "quality", settings)
+    if model_dir:
+        save_model(spark, model, model_dir)
     predicted = (F.col("score") >= threshold).cast("int")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    categories: Sequence[str] = ("toxic",),
+    threshold: float = 0.5,
+    settings: ChainSettings = ChainSettings(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Every document's toxicity. ``categories`` are 0/1 columns of ``labels`` in chain order, the overall one last."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return toxicity_report(docs, labels, categories, threshold, settings, model_dir)
+
+
+def toxicity_report(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    threshold: float = 0.5,
+    settings: ChainSettings = ChainSettings(),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Each category's probability, the last one's as ``score``. A quarter of the documents is held out of training."""
+    held_out = fold(4).eqNullSafe(2)
+    chain = train_toxicity_chain(docs, labels.where(~held_out), categories, settings)
+    if model_dir:
+        save_model(docs.sparkSession, chain, model_dir)
+    score = F.col("probabilities")[categories[-1]]
+    return chain.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= threshold).cast("int").alias("predicted"),
+        *[F.col("probabilities")[name].alias(name) for name in categories[:-1]],
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str, *, settings: SimHash = SimHash()) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates and theirs."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), settings)
@@ -101,9 +166,17 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def document_languages(
-    spark: SparkSession, data_dir: str, *, settings: LanguageSettings = LanguageSettings()
+    spark: SparkSession, data_dir: str, *, settings: LanguageSettings = LanguageSettings(), model_dir: str | None = None
 ) -> DataFrame:
     """Every document's languages. A fifth of the documents is held out of training, to measure the accuracy on."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(5).eqNullSafe(0)
-    predicted = train_language_model(docs.where(~held_out), settings).predict(docs)
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+    model = train_language_model(docs.where(~held_out), settings)
+    if model_dir:
+        save_model(spark, model, model_dir)
+    return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def saved_model_scores(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """Apply a saved language, quality or toxicity model to every document, in one scan that needs no labels."""
+    docs, model = read_table(spark, data_dir, "documents"), load_model(spark, model_dir)
+    return model.predict(docs).drop("row_hash") if isinstance(model, LanguageModel) else model.score(docs)
