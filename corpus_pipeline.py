@@ -12,8 +12,9 @@ from tillcast.llm.jobs import packing_plan
 from tillcast.llm.language_id import train_language_model
 from tillcast.llm.simhash import drop_near_duplicates
 from tillcast.llm.training import fold
-from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import materialize
+from tillcast.sources.commits import Commit, CommitLog
+from tillcast.sources.tables import read_table, table_path
+from tillcast.sources.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +51,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each one's result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing each one's result as Parquet for the next to read.
+
+    Given the ``work_dir`` of a run that stopped, this goes on after its last complete stage. It takes the tables to be
+    unchanged since then, and refuses the work of another data folder.
+    """
+    log = CommitLog(spark, work_dir or new_folder(spark, "corpus"))
+    done, source = log.latest(), {"documents": table_path(sf_dir, "documents")}
+    if done.number and done.properties != source:
+        raise ValueError(f"{log.path} holds the work of another run: {done.properties}.")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if name not in done.folders:
+            folder = log.write_folder(done)
+            stage(spark, docs, sf_dir).write.parquet(f"{log.path}/{folder}")
+            done = Commit(done.number + 1, folders={**done.folders, name: folder}, properties=source)
+            log.publish(done)
+        docs = spark.read.parquet(f"{log.path}/{done.folders[name]}")
     return docs
