@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.helpers import rows_of
 from tests.llm.corpus import assert_columns_untouched, documents, odd_rows, prose, stored
@@ -38,6 +41,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert rows_of(pack(spark, docs, data_dir).where("piece = 0"), "doc_id") == list(zip(left_after[-1]))
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            return docs.where(F.raise_error("stopped").isNull() if started == [1, 2] else F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    started, work_dir = [], str(tmp_path / "work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2), dropping(3)])
+    data_dir = data_folder(spark, tmp_path, [(doc_id, prose(doc_id, 5)) for doc_id in range(1, 6)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, work_dir=work_dir)
+    resumed = corpus_pipeline.run(spark, data_dir, work_dir=work_dir)
+    assert rows_of(resumed, "doc_id") == [(4,), (5,)] and started == [1, 2, 2, 3]
+    assert_columns_untouched(resumed, spark.read.parquet(f"{data_dir}/documents.parquet"))
+    with pytest.raises(ValueError, match="another run"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), work_dir=work_dir)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))
     assert packed.collect() == [] and "sequence_id" in packed.columns
