@@ -89,6 +89,10 @@ def test_a_series_own_features_are_computed_after_the_last_shuffle(spark, small_
     assert "Generate explode" in above_the_joins and "SQRT" in above_the_joins and "Exchange" not in above_the_joins
 
 
+def test_targets_are_centered_without_scanning_the_sales_again(spark, small_dir):
+    assert "unit_sales" not in physical_plan(JOBS["centered_targets"](spark, small_dir))
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, skewed):
     with session_settings(spark, SENSITIVE_TO_SKEW):
         firsts = skewed.groupBy("key").agg(F.min("id").alias("first"))
