@@ -174,3 +174,16 @@ def test_session_settings_are_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("tillcast.example", None) is None
+
+
+def test_a_rolling_checkpoint_is_cached_and_falls_back_on_its_files(spark):
+    with rolling_checkpoint(spark) as checkpoint:
+        # A second computation would draw other numbers.
+        rows = checkpoint(spark.range(20, numPartitions=2).selectExpr("reflect('java.lang.Math', 'random') AS draw"))
+        saved, first = rows._jdf.queryExecution().analyzed().rdd(), rows.collect()
+        blocks = spark._jsc.sc().env().blockManager()
+        block = spark._jvm.org.apache.spark.storage.RDDBlockId(saved.id(), 1)
+        assert blocks.getStatus(block).isDefined()
+        blocks.removeRdd(saved.id())
+        assert blocks.getStatus(block).isEmpty() and rows.collect() == first
+    assert not spark._jsc.getPersistentRDDs().containsKey(saved.id())

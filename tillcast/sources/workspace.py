@@ -51,17 +51,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``checkpoint`` for loops: each call deletes the files that the one before it wrote, and the end the last."""
+    """A ``checkpoint`` for loops: each call deletes the files that the one before it wrote, and the end the last.
+
+    Executors cache the current rows, so however often a step scans them, only lost ones are read from the files again.
+    """
     written = []
 
     def discard(keep: int) -> None:
         while len(written) > keep:
-            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0).unpersist(False).getCheckpointFile().get())
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def advance(frame: DataFrame) -> DataFrame:
         saved = checkpoint(frame)
-        written.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        # Caching the frame instead would turn the rows into columns, and back on every scan.
+        level = spark._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
+        written.append(saved._jdf.queryExecution().analyzed().rdd().persist(level))
         discard(keep=1)
         return saved
 
