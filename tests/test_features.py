@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_rows import awkward_tables
-from tests.helpers import assert_same_table, rows_of, write_tables
+from tests.helpers import assert_same_table, rows_of, run_sql, write_tables
 from tillcast.functions.dates import DayRange
 from tillcast.operators.features import ALL_BLOCKS
 from tillcast.operators.frames import BASIC_LAYOUT, MULTIGRAIN_LAYOUT
@@ -18,6 +18,8 @@ from tillcast.operators.scaling import fit_scaler
 from tillcast.operators.schedules import Schedule
 from tillcast.operators.series import Timespan
 from tillcast.plans import features, series, training
+from tillcast.plans.training_sql import TRAINING_FRAME_MULTIGRAIN
+from tillcast.session import session_settings
 from tillcast.sources.literals import literal_frame
 
 CUTOFF = date(2017, 2, 1)
@@ -74,6 +76,12 @@ def test_no_feature_depends_on_sales_from_the_cutoff_on(spark, awkward_dir, tmp_
         assert_same_table(original, altered)
 
 
+def test_the_multigrain_frame_is_the_same_when_groups_span_many_batches(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        frame = training.training_frame_multigrain(spark, awkward_dir).toArrow()
+    assert_same_table(frame, run_sql(awkward_dir, TRAINING_FRAME_MULTIGRAIN))
+
+
 def test_two_different_sales_on_one_day_fail_the_job(spark, tmp_path):
     data_dir = write_tables(tmp_path, daily_sales=[(1, CUTOFF, 1, 1, 2.0, False), (2, CUTOFF, 1, 1, 3.0, False)])
     with pytest.raises(Exception, match="DUPLICATED_MAP_KEY"):

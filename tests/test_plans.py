@@ -89,6 +89,12 @@ def test_a_series_own_features_are_computed_after_the_last_shuffle(spark, small_
     assert "Generate explode" in above_the_joins and "SQRT" in above_the_joins and "Exchange" not in above_the_joins
 
 
+def test_a_pass_over_the_multigrain_frame_shuffles_nothing_and_a_count_computes_no_feature(spark, awkward_dir):
+    frame = JOBS["training_frame_multigrain"](spark, awkward_dir)
+    assert "Exchange" not in physical_plan(frame)
+    assert not re.search("Python|SQRT", physical_plan(frame.groupBy("split").count()))
+
+
 def test_targets_are_centered_without_scanning_the_sales_again(spark, small_dir):
     assert "unit_sales" not in physical_plan(JOBS["centered_targets"](spark, small_dir))
 
