@@ -1,9 +1,11 @@
+import re
 from datetime import date
 
 import pytest
 
 from tests.awkward_rows import TEXTS
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
+from tillcast.operators.profiles import reconcile_tables
 from tillcast.plans.loading import export_csv_tables, load_csv_tables
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.literals import literal_frame
@@ -23,6 +25,17 @@ def test_exported_tables_load_back_row_for_row_even_over_a_partial_load(spark, a
         assert row_counts[name] == len(original)
 
 
+def test_reconciling_more_rows_takes_more_tasks_and_stays_exact(spark):
+    units = "array(0D, -0D, double('nan'), NULL, 1.5D)[int(id % 5)] AS units"
+    for rows, tasks in ((15_000, 150), (30_000, 300)):
+        table = spark.range(rows, numPartitions=2).selectExpr("xxhash64(id) AS id", units)
+        report = reconcile_tables({"sales": table}, cells_per_task=200)
+        assert re.search(rf"hashpartitioning\(xxhash64\(.*\), {tasks}\)", physical_plan(report))
+        assert len(re.findall(r"hashpartitioning\(.*whole", physical_plan(report))) == 1
+        counts = rows_of(report, "column_name", "row_count", "null_count", "distinct_count")
+        assert counts == [("id", rows, 0, rows), ("units", rows, rows // 5, 3)]
+
+
 def test_all_text_but_the_empty_string_comes_back_exactly(spark, tmp_path):
     schema = "first string, id int, last string"
     rows = [(text, number, text) for number, text in enumerate(TEXTS)]

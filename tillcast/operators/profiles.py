@@ -1,8 +1,10 @@
 """Column profiles and frequency tables for any set of tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, NumericType, StringType, StructField
@@ -14,6 +16,9 @@ from tillcast.sources.literals import literal_frame
 COLUMN_KEYS = ("table_name", "column_name")
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The cells behind one task of a reconciliation, and so about the most different values that it has to hold.
+CELLS_PER_TASK = 2_000_000
+
 # The columns of a preview, with the kinds of value that each takes and its own type.
 PREVIEW_COLUMNS = {
     "long_value": (IntegralType, "bigint"),
@@ -61,10 +66,10 @@ def preview_tables(tables: Mapping[str, DataFrame], count: int) -> DataFrame:
     return reduce(DataFrame.union, ends).toDF("table_name", "side", "place", "column_name", *PREVIEW_COLUMNS)
 
 
-def reconcile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_tables(tables: Mapping[str, DataFrame], cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
     """One row per column with the figures that show whether a load lost or garbled anything."""
     totals = (
-        _counted(_cells(tables))
+        _counted_in_parts(tables, cells_per_task)
         .groupBy("column_id")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -197,3 +202,41 @@ def _is_filled() -> Column:
 
 def _counted(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*cells.columns).agg(F.count("*").alias("row_count"))
+
+
+def _counted_in_parts(tables: Mapping[str, DataFrame], cells_per_task: int) -> DataFrame:
+    """How often each cell occurs, in tasks that grow in number with the tables rather than in size.
+
+    A plain aggregation holds all different values of an input split, and a column of ids has one per row. Here values
+    are combined batch by batch before the shuffle, which is enough to thin out the frequent ones.
+    """
+    sizes = [table.agg((F.count("*") * len(table.columns)).alias("cells")) for table in tables.values()]
+    total = reduce(DataFrame.union, sizes).agg(F.sum("cells"))
+    tasks = max(math.ceil(total.first()[0] / cells_per_task), total.sparkSession.sparkContext.defaultParallelism)
+    parts = [
+        _counted_by_batch(table, {column_id: field for column_id, owner, field in _fields(tables) if owner == name})
+        for name, table in tables.items()
+    ]
+    cell = ("column_id", "value", "whole", "text")
+    # Grouping by the hash too lets the aggregation keep these partitions, which it would not for a double key.
+    spread = reduce(DataFrame.union, parts).repartition(tasks, F.xxhash64(*cell))
+    return spread.groupBy(F.xxhash64(*cell), *cell).agg(F.sum("row_count").alias("row_count"))
+
+
+def _counted_by_batch(table: DataFrame, fields: Mapping[int, StructField]) -> DataFrame:
+    """Each batch's different values by ``column_id``, in the one part of a ``_cell`` that holds them exactly."""
+    exact = (("whole", IntegralType | BooleanType | DateType), ("value", DoubleType), ("text", object))
+    parts = {key: next(part for part, kind in exact if isinstance(fields[key].dataType, kind)) for key in fields}
+    kinds = {"value": pa.float64(), "whole": pa.int64(), "text": pa.string()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (column_id, part), column in zip(parts.items(), batch.columns, strict=True):
+                values, counts = column.value_counts().flatten()
+                cells = {name: values if name == part else pa.nulls(len(values), kind) for name, kind in kinds.items()}
+                ids = pa.repeat(pa.scalar(column_id, pa.int32()), len(values))
+                yield pa.record_batch({"column_id": ids, **cells, "row_count": counts})
+
+    columns = [_cell(column_id, fields[column_id])[part].alias(f"_{column_id}") for column_id, part in parts.items()]
+    schema = "column_id int, value double, whole bigint, text string, row_count bigint"
+    return table.select(*columns).mapInArrow(count, schema)
